@@ -11,6 +11,12 @@ rows are range-partitioned on the order, each task numbers its own slice, and
 a small table of per-slice counts turns local numbers into global ones. The
 count table has at most one row per (slice, group) that meets, which is at
 most the number of slices plus the number of groups, so it is broadcast.
+
+Slice numbers and local numbers depend on how a shuffle was read, which
+adaptive execution may change between two reads of the same shuffle. So the
+numbered slices are written once as a table in the shared checkpoint folder
+and both the counts and the rows are read from that table; a lost executor
+cannot make them disagree either.
 """
 
 from __future__ import annotations
@@ -20,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesrank.sources.scratch import fresh_folder
+
 _PART = "__slice"
 _ROW_ID = "__row_id"
 _COUNT = "__count"
@@ -48,15 +56,22 @@ def position_in_order(
 
     ``group`` columns and ``order`` together must be a total order (unique per
     row). Positions are 1, 2, 3 ... without gaps in each group.
+
+    Runs one job that writes the numbered slices to a fresh folder in the
+    session's shared checkpoint folder; the result reads that table.
     """
     group = list(group)
     sort_keys = [F.col(g).asc() for g in group] + list(order)
-    sliced = (
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "positions")
+    (
         df.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
+        .write.parquet(folder)
     )
+    sliced = spark.read.parquet(folder)
     counts = sliced.groupBy(_PART, *group).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_ROW_ID).alias(_FIRST_ID)
     )

@@ -24,8 +24,12 @@ DEFAULT_PRECISION = 9
 
 
 def ranking_order(score: str, key: str, precision: int = DEFAULT_PRECISION) -> list[Column]:
-    """Best first: rounded score descending, then key ascending."""
-    return [F.round(F.col(score), precision).desc(), F.col(key).asc()]
+    """Best first: rounded score descending, then key ascending.
+
+    Adding 0.0 turns a rounded -0.0 into 0.0, so it ties with 0.0 and the tie
+    is broken by key.
+    """
+    return [(F.round(F.col(score), precision) + F.lit(0.0)).desc(), F.col(key).asc()]
 
 
 def top_k_per_day(

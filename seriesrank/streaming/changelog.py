@@ -1,0 +1,55 @@
+"""Tables kept current by a stream: an append-only changelog read as latest-row-per-key.
+
+A streaming aggregate in ``update`` mode emits, per micro-batch, only the keys
+whose value changed. Each micro-batch is written to its own
+``batch_id=<n>`` folder with mode ``overwrite``; a micro-batch that is
+replayed after a failure or restart rewrites the same folder with the same
+rows, so the table neither loses nor doubles anything. The current table is
+the row with the highest ``batch_id`` for each key, a grouped aggregate that
+combines map-side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+BATCH_COL = "batch_id"
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+
+
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows; a replay of the same batch replaces them."""
+    batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+
+def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each micro-batch to the changelog at ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+
+    return write
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key in the changelog at ``path``, with the columns of ``schema``."""
+    log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
+    log = spark.read.schema(log_schema).parquet(path)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("__latest"))
+    return latest.select(*keys, *[F.col("__latest").getField(v).alias(v) for v in values])
+
+
+def read_latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the highest ``batch_id`` folder: the last published version of a result."""
+    log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
+    log = spark.read.schema(log_schema).parquet(path)
+    newest = log.agg(F.max(BATCH_COL)).scalar()
+    return log.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
