@@ -19,6 +19,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.maxMetadataStringLength", "4096")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
