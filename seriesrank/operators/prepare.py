@@ -115,21 +115,39 @@ def typed_lines(
     """Valid lines with a typed day and value, each delivered line counted once.
 
     Header lines, lines with a null key and lines without a valid date are
-    dropped. With a ``line_identity``, copies of a line are collapsed by a
-    distinct over the identity and the typed fields; ``None`` keeps every line,
-    for sources such as text files that carry no identity.
+    dropped. With a ``line_identity``, copies of a line are collapsed by
+    grouping on the identity and the key and keeping the first day and value;
+    copies are equal in every column, so any one of them will do. ``None``
+    keeps every line, for sources such as text files that carry no identity.
+
+    The key is a grouping column, so a filter or semi join on it still reaches
+    the file scan. The day is an aggregated value, so the filter on valid days
+    stays above the aggregate and each date is parsed once per line.
     """
-    lines = drop_header_rows(raw, date_col)
+    lines = drop_header_rows(raw, date_col).where(F.col(key_col).isNotNull())
     ident = list(line_identity or [])
     typed = lines.select(
         *ident,
         F.col(key_col).alias("country"),
         parse_day(date_col).alias("day"),
         parse_number(value_col).alias("cases"),
-    ).where(F.col("country").isNotNull() & F.col("day").isNotNull())
+    )
     if ident:
-        typed = typed.distinct()
-    return typed
+        typed = typed.groupBy(*ident, "country").agg(
+            F.first("day").alias("day"), F.first("cases").alias("cases")
+        )
+    return typed.where(F.col("day").isNotNull())
+
+
+def line_days(raw: DataFrame, date_col: str = "date_rep", key_col: str = "country") -> DataFrame:
+    """``(country, day)`` of every line with a key other than a header; ``day`` is null when invalid.
+
+    Enough for first and last report days: ``min`` and ``max`` ignore copies,
+    sums and null days, so ranges and intervals can be taken from these lines
+    with one partial aggregate and no dedupe.
+    """
+    lines = drop_header_rows(raw, date_col).where(F.col(key_col).isNotNull())
+    return lines.select(F.col(key_col).alias("country"), parse_day(date_col).alias("day"))
 
 
 def sum_daily(lines: DataFrame, key: str = "country", day: str = "day", value: str = "cases") -> DataFrame:

@@ -40,6 +40,17 @@ def _ranges(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.key_ranges(clean(spark, folder))
 
 
+def _common_interval(spark: SparkSession, folder: str, keys: DataFrame | None = None) -> DataFrame:
+    """The common interval, taken straight from the valid-key lines (see ``prepare.line_days``).
+
+    ``keys`` restricts it to the territories of a key set.
+    """
+    days = prepare.line_days(raw_lines(spark, folder))
+    if keys is not None:
+        days = prepare.restrict_keys(days, keys)
+    return coverage.reporting_interval(coverage.key_ranges(days), "common")
+
+
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return trend.series_statistics(clean(spark, folder))
 
@@ -188,7 +199,7 @@ def country_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_interval(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.reporting_interval(_ranges(spark, folder), "common")
+    return _common_interval(spark, folder)
 
 
 def reporting_interval_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,12 +307,12 @@ def lookup_day(spark: SparkSession, folder: str, day: str = LOOKUP_DAY) -> DataF
 
 
 def daily_top_k(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
-    ranked = leaders.daily_top_k(clean(spark, folder), k)
+    ranked = leaders.daily_top_k(clean(spark, folder), k, bounds=_common_interval(spark, folder))
     return ranked.select("day", "rank", "country", F.col("perc_increase").alias("score"))
 
 
 def daily_top_ten(spark: SparkSession, folder: str) -> DataFrame:
-    return leaders.daily_leaders(clean(spark, folder))
+    return leaders.daily_leaders(clean(spark, folder), bounds=_common_interval(spark, folder))
 
 
 def ranked_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,11 +320,11 @@ def ranked_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_top_ten_relative(spark: SparkSession, folder: str) -> DataFrame:
-    return leaders.daily_leaders(clean(spark, folder), change="relative")
+    return leaders.daily_leaders(clean(spark, folder), change="relative", bounds=_common_interval(spark, folder))
 
 
 def daily_top_ten_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return leaders.daily_leaders(clean(spark, folder), fill="spread")
+    return leaders.daily_leaders(clean(spark, folder), fill="spread", bounds=_common_interval(spark, folder))
 
 
 def daily_top_ten_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,16 +332,19 @@ def daily_top_ten_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restrict_then_top_ten(spark: SparkSession, folder: str, list_name: str = WATCH_LIST) -> DataFrame:
-    return leaders.daily_leaders(restrict_countries(spark, folder, list_name))
+    keys = watched_keys(spark, folder, list_name)
+    bounds = _common_interval(spark, folder, keys)
+    return leaders.daily_leaders(restrict_countries(spark, folder, list_name), bounds=bounds)
 
 
 def daily_rank_all(spark: SparkSession, folder: str) -> DataFrame:
-    scored = leaders.scored_in_interval(clean(spark, folder))
+    scored = leaders.scored_in_interval(clean(spark, folder), bounds=_common_interval(spark, folder))
     return ranking.rank_all_per_day(scored)
 
 
 def top_ten_days_per_key(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
-    return ranking.top_days_per_key(leaders.daily_top_k(clean(spark, folder), k))
+    ranked = leaders.daily_top_k(clean(spark, folder), k, bounds=_common_interval(spark, folder))
+    return ranking.top_days_per_key(ranked)
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
@@ -340,8 +354,7 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 def reference_top_ten_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """The daily list as the original program's frozen ten-slot buffer yields it."""
     reports = clean(spark, folder)
-    interval = coverage.reporting_interval(coverage.key_ranges(reports), "common")
-    return ranking.frozen_top_ten(trend.series_statistics(reports), interval)
+    return ranking.frozen_top_ten(trend.series_statistics(reports), _common_interval(spark, folder))
 
 
 # Run summary

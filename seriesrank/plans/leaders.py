@@ -25,17 +25,21 @@ def scored_in_interval(
     key: str = "country",
     day: str = "day",
     value: str = "cases",
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """The scored series, restricted to the days that get rankings.
 
     The restriction is applied after the windows, so the averages on the first
     ranked days still use the history before them. Under ``span`` every row
     of the scored series lies in the span, so no restriction is needed.
+    ``bounds`` is the one-row interval when the caller has a cheaper way to
+    compute it than from ``reports``.
     """
     scored = series_statistics(reports, fill=fill, change=change, key=key, day=day, value=value)
     if interval == "span":
         return scored
-    bounds = reporting_interval(key_ranges(reports, key, day), interval)
+    if bounds is None:
+        bounds = reporting_interval(key_ranges(reports, key, day), interval)
     return within_interval(scored, bounds, interval, day)
 
 
@@ -49,9 +53,10 @@ def daily_top_k(
     day: str = "day",
     value: str = "cases",
     precision: int = DEFAULT_PRECISION,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Rows ``(day, rank, key, score)``: the ``k`` best keys of every ranked day."""
-    scored = scored_in_interval(reports, fill, change, interval, key, day, value)
+    scored = scored_in_interval(reports, fill, change, interval, key, day, value, bounds)
     return top_k_per_day(scored, k, SCORE_COLUMNS[change], key, day, precision)
 
 
@@ -65,6 +70,7 @@ def daily_leaders(
     day: str = "day",
     value: str = "cases",
     precision: int = DEFAULT_PRECISION,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """One row ``(day, top_ten)`` per ranked day: the ``k`` best keys, best first.
 
@@ -72,5 +78,5 @@ def daily_leaders(
     ``scaled`` (default) or ``relative``; ``interval`` is ``common`` (default)
     or ``span``.
     """
-    ranked = daily_top_k(reports, k, fill, change, interval, key, day, value, precision)
+    ranked = daily_top_k(reports, k, fill, change, interval, key, day, value, precision, bounds)
     return ranked_list(ranked, key, day)

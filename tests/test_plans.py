@@ -52,5 +52,5 @@ def test_watchlist_restriction_is_applied_before_the_aggregates(spark, folder):
     df = cr.restrict_countries(spark, folder)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     semi_join = optimized.find("Join LeftSemi")
-    line_dedupe = optimized.find("Aggregate [line_no")
+    line_dedupe = optimized.find("Aggregate [source_file")
     assert line_dedupe != -1 and semi_join > line_dedupe
