@@ -178,17 +178,27 @@ def sql_view(spark: SparkSession, folder: str, country: str = HOT_TERRITORY) ->
 
 
 def restrict_countries(spark: SparkSession, folder: str, list_name: str = WATCH_LIST) -> DataFrame:
-    """Clean reports of the territories on one watchlist, matched byte for byte."""
-    return prepare.restrict_keys(clean(spark, folder), watched_keys(spark, folder, list_name))
+    """Clean reports of the territories on one watchlist, matched byte for byte.
+
+    Cleaning keeps keys unchanged, so the raw lines are restricted first and
+    only the watched territories' lines reach the dedupe and the sums.
+    """
+    lines = prepare.restrict_keys(raw_lines(spark, folder), watched_keys(spark, folder, list_name))
+    return prepare.clean_reports(lines)
 
 
 def unmatched_watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct watchlist entries whose name matches no reporting territory."""
+    """Distinct watchlist entries whose name matches no reporting territory.
+
+    Only names on a watchlist matter, so the raw lines are first restricted
+    to those names; the territories among them that have clean reports are
+    then removed from the entries with an anti join.
+    """
     watch = read_table(spark, folder, "watchlist")
     entries = watch.where(F.col("country").isNotNull()).select("list_name", "country").distinct()
-    return entries.join(prepare.distinct_keys(clean(spark, folder)), on="country", how="left_anti").select(
-        "list_name", "country"
-    )
+    named = prepare.restrict_keys(raw_lines(spark, folder), entries.select("country").distinct())
+    reporting = prepare.distinct_keys(prepare.clean_reports(named))
+    return entries.join(reporting, on="country", how="left_anti").select("list_name", "country")
 
 
 # Ranges and coverage
