@@ -93,12 +93,13 @@ def frozen_top_ten(
     day: str = "day",
     name: str = "top_ten",
 ) -> DataFrame:
-    """The daily list that the original job's ten-slot buffer produces.
+    """The daily list of a ten-slot ranking buffer that is filled once and never reset.
 
-    That buffer is filled by offering every key on every day of the common
-    interval, one day after another, and is never reset; a full buffer never
-    changes, and entries are kept in ascending score order, ties in the order
-    they were offered. So every day shows the buffer as it stands after that
+    Earlier daily rankings were produced this way, and this operator lets them
+    be reproduced and compared. The buffer is filled by offering every key on
+    every day of the common interval, one day after another, and is never
+    reset; a full buffer never changes, and entries are kept in ascending
+    score order, ties in the order they were offered. So every day shows the buffer as it stands after that
     day's offers: the first ``size`` offers, sorted ascending. Keys are
     offered in ascending key order each day, the order in which the clean
     reports list them.

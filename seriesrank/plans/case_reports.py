@@ -361,8 +361,8 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return preview(daily_top_ten(spark, folder), ["day"], n)
 
 
-def reference_top_ten_as_coded(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily list as the original program's frozen ten-slot buffer yields it."""
+def frozen_buffer_top_ten(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily list of a ten-slot buffer that is filled once and never reset (see ``ranking.frozen_top_ten``)."""
     reports = clean(spark, folder)
     return ranking.frozen_top_ten(trend.series_statistics(reports), _common_interval(spark, folder))
 

@@ -376,10 +376,10 @@ SELECT country, count(*) AS days_in_top, CAST(min(rank) AS INTEGER) AS best_rank
 FROM ranked WHERE rank <= 10 GROUP BY country"""
 )
 
-# The original program's buffer: keys offered in name order on each day from
+# A ten-slot buffer never reset: keys offered in name order on each day from
 # the interval's start, never reset, frozen once it holds ten entries, kept in
 # ascending score order with ties in offering order.
-REFERENCE_TOP_TEN_AS_CODED = (
+FROZEN_BUFFER_TOP_TEN = (
     _with(*_SCORED_STD)
     + """
 , keys AS (SELECT country, row_number() OVER (ORDER BY country) - 1 AS key_no, count(*) OVER () AS key_count

@@ -47,7 +47,7 @@ CASES = {
     "nation_series_statistics": (st.nation_series_statistics, st_sql.NATION_SERIES_STATISTICS),
     "user_series_statistics": (st.user_series_statistics, st_sql.USER_SERIES_STATISTICS),
     "daily_top_ten_spread": (cr.daily_top_ten_spread, sql.DAILY_TOP_TEN_SPREAD),
-    "reference_top_ten_as_coded": (cr.reference_top_ten_as_coded, sql.REFERENCE_TOP_TEN_AS_CODED),
+    "frozen_buffer_top_ten": (cr.frozen_buffer_top_ten, sql.FROZEN_BUFFER_TOP_TEN),
     "delivery_audit": (cr.delivery_audit, sql.DELIVERY_AUDIT),
     "drop_header_rows": (cr.drop_header_rows, sql.DROP_HEADER_ROWS),
     "project_reports": (cr.project_reports, sql.PROJECT_REPORTS),
@@ -71,32 +71,10 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, name, scale):
     job, reference = CASES[name]
     folder = table_dir(scale)
     cols, rows = duck_rows(folder, reference)
     assert_same_rows(job(spark, folder), cols, rows, f"{name}@{scale}")
-
-
-ODD_CASES = [
-    "clean_reports",
-    "validate_reports",
-    "delivery_audit",
-    "fill_missing_days",
-    "daily_top_ten",
-    "restrict_countries",
-    "unmatched_watchlist",
-    "sort_by_day",
-    "daily_rank_all",
-    "user_daily_top_ten",
-]
-
-
-@pytest.mark.parametrize("name", ODD_CASES)
-def test_job_matches_reference_sql_on_odd_tables(spark, name):
-    job, reference = CASES[name]
-    folder = table_dir("odd")
-    cols, rows = duck_rows(folder, reference)
-    assert_same_rows(job(spark, folder), cols, rows, f"{name}@odd")
