@@ -215,6 +215,24 @@ def restrict_keys(df: DataFrame, keys: DataFrame, key: str = "country", max_broa
     return df.join(right, on=key, how="left_semi")
 
 
+def lines_of_first_keys(
+    raw: DataFrame, n: int | None, date_col: str = "date_rep", key_col: str = "country"
+) -> DataFrame:
+    """Raw lines of the ``n`` smallest keys that have at least one valid line; ``None`` keeps all.
+
+    Keys are chosen after header lines and invalid lines are set aside, so
+    header text, null keys and keys with only invalid lines take no slot. The
+    choice needs one pass with a partial aggregate per key; the raw lines are
+    then restricted to the chosen keys (a broadcast of at most ``n`` keys) so
+    that only their lines are deduplicated, summed and filled.
+    """
+    if n is None:
+        return raw
+    valid = line_days(raw, date_col, key_col).where(F.col("day").isNotNull())
+    keys = first_keys(valid, n).select(F.col("country").alias(key_col))
+    return restrict_keys(raw, keys, key=key_col, max_broadcast=n)
+
+
 def select_series(df: DataFrame, key_value, key: str = "country") -> DataFrame:
     """One key's rows, selected by exact equality with ``key_value``."""
     return df.where(F.col(key) == F.lit(key_value))

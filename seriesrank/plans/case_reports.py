@@ -149,11 +149,8 @@ def first_n_countries(spark: SparkSession, folder: str, n: int = DEFAULT_KEYS) -
 
 
 def preprocess(spark: SparkSession, folder: str, n: int | None = DEFAULT_KEYS) -> DataFrame:
-    """Clean reports of the ``n`` smallest keys, chosen after cleaning."""
-    reports = clean(spark, folder)
-    if n is None:
-        return reports
-    return prepare.restrict_keys(reports, prepare.first_keys(reports, n), max_broadcast=n)
+    """Clean reports of the ``n`` smallest keys, chosen among keys with valid lines."""
+    return prepare.clean_reports(prepare.lines_of_first_keys(raw_lines(spark, folder), n))
 
 
 def sort_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,10 +24,7 @@ def preprocess_csv(spark: SparkSession, input_folder: str, max_keys: int | None)
     have equal text, since text files carry no line identity.
     """
     raw = read_reports_csv(spark, input_folder, header=True)
-    reports = prepare.clean_reports(raw, line_identity=None)
-    if max_keys is None:
-        return reports
-    return prepare.restrict_keys(reports, prepare.first_keys(reports, max_keys), max_broadcast=max_keys)
+    return prepare.clean_reports(prepare.lines_of_first_keys(raw, max_keys), line_identity=None)
 
 
 def run_csv_job(
