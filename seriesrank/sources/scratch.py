@@ -10,14 +10,14 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` in the session.
+    """The shared folder named by ``spark.checkpoint.dir`` in the session (or the context's checkpoint folder).
 
     Jobs that must write intermediate or side tables put them there, so they
     survive the loss of any executor and are visible from every node.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; pass an explicit output folder")
+        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; set it or pass an explicit output folder")
     return folder.rstrip("/")
 
 
