@@ -122,7 +122,10 @@ def typed_lines(
 
     The key is a grouping column, so a filter or semi join on it still reaches
     the file scan. The day is an aggregated value, so the filter on valid days
-    stays above the aggregate and each date is parsed once per line.
+    stays above the aggregate and each date is parsed once per line. On a
+    stream the copies are dropped by a streaming dedupe on the identity
+    instead, whose state holds only the identities seen, so that the daily
+    sums remain the stream's one aggregation.
     """
     lines = drop_header_rows(raw, date_col).where(F.col(key_col).isNotNull())
     ident = list(line_identity or [])
@@ -132,7 +135,9 @@ def typed_lines(
         parse_day(date_col).alias("day"),
         parse_number(value_col).alias("cases"),
     )
-    if ident:
+    if ident and typed.isStreaming:
+        typed = typed.dropDuplicates(ident)
+    elif ident:
         typed = typed.groupBy(*ident, "country").agg(
             F.first("day").alias("day"), F.first("cases").alias("cases")
         )
