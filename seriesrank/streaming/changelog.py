@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -38,10 +39,18 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every row of the changelog at ``path`` with its ``batch_id``; empty before the first batch."""
+    log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
+    try:
+        return spark.read.schema(log_schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], log_schema)
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The latest row of every key in the changelog at ``path``, with the columns of ``schema``."""
-    log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
-    log = spark.read.schema(log_schema).parquet(path)
+    log = read_log(spark, path, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("__latest"))
     return latest.select(*keys, *[F.col("__latest").getField(v).alias(v) for v in values])
@@ -49,7 +58,6 @@ def read_current(spark: SparkSession, path: str, schema: StructType, keys: Seque
 
 def read_latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of the highest ``batch_id`` folder: the last published version of a result."""
-    log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
-    log = spark.read.schema(log_schema).parquet(path)
+    log = read_log(spark, path, schema)
     newest = log.agg(F.max(BATCH_COL)).scalar()
     return log.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)

@@ -9,8 +9,8 @@ Three continuous jobs:
 
 * daily reports: one summed row per territory and day;
 * date ranges: each territory's first and last report day;
-* daily rankings: the daily top ten recomputed from the current daily
-  reports after every micro-batch and published as a new version.
+* daily rankings: the daily top ten, revised after every micro-batch for
+  the territories and days the batch changes.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from seriesrank.plans.leaders import daily_leaders
-from seriesrank.streaming.changelog import changelog_writer, read_current, read_latest_version, write_batch
+from seriesrank.streaming import incremental
+from seriesrank.streaming.changelog import changelog_writer, read_current
 from seriesrank.streaming.reports_stream import DAILY_REPORT_SCHEMA
 
 FEED_SCHEMA = StructType(
@@ -121,30 +121,39 @@ def start_date_ranges(
 def start_daily_rankings(
     spark: SparkSession,
     source_folder: str,
-    reports_path: str,
-    rankings_path: str,
+    table_folder: str,
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int = 1,
+    fill: str = "share",
+    k: int = 10,
 ) -> StreamingQuery:
-    """Keep the daily reports current and publish the daily top ten after every micro-batch.
+    """Keep the daily reports, scored series and daily top ten under ``table_folder`` current.
 
     A late event changes its day's sum and so the fill, averages and scores
-    of the days around it; the rankings are recomputed from the compact daily
-    reports (one row per territory and day, not per event) and written as
-    version ``batch_id`` of the rankings, which a replayed batch rewrites.
+    of that territory from its previous report on; each micro-batch
+    recomputes only those tails and ranks again only the days whose scores
+    changed (see ``streaming.incremental``). The tables are ``reports``,
+    ``scored`` and ``rankings`` changelogs inside ``table_folder``.
     """
+    folders = ranking_tables(table_folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, reports_path, batch_id)
-        rankings = daily_leaders(read_current(spark, reports_path, DAILY_REPORT_SCHEMA, ["country", "day"]))
-        write_batch(rankings, rankings_path, batch_id)
+        incremental.apply_batch(
+            spark, batch, batch_id, folders["reports"], folders["scored"], folders["rankings"], fill, k
+        )
 
     updates = daily_report_updates(spark, source_folder, max_files_per_trigger)
     return _start(updates, publish, checkpoint_path, available_now, processing_time)
 
 
+def ranking_tables(table_folder: str) -> dict[str, str]:
+    """The changelog folders kept by the ranking stream."""
+    base = table_folder.rstrip("/")
+    return {name: f"{base}/{name}" for name in ("reports", "scored", "rankings")}
+
+
 def current_daily_reports(spark: SparkSession, table_path: str) -> DataFrame:
     return read_current(spark, table_path, DAILY_REPORT_SCHEMA, ["country", "day"])
 
@@ -153,6 +162,7 @@ def current_date_ranges(spark: SparkSession, table_path: str) -> DataFrame:
     return read_current(spark, table_path, RANGE_SCHEMA, ["country"])
 
 
-def current_rankings(spark: SparkSession, rankings_path: str) -> DataFrame:
-    """The last published daily top ten."""
-    return read_latest_version(spark, rankings_path, RANKING_SCHEMA)
+def current_rankings(spark: SparkSession, table_folder: str) -> DataFrame:
+    """The daily top ten as it stands, for the days of the current common interval."""
+    folders = ranking_tables(table_folder)
+    return incremental.published_rankings(spark, folders["rankings"], folders["reports"])

@@ -1,0 +1,122 @@
+"""Daily rankings kept current by recomputing only what a micro-batch changes.
+
+A late count for territory ``c`` on day ``d0`` cannot change anything up to
+``s``, the last report of ``c`` before ``d0``: filled days up to ``s`` depend
+only on reports up to ``s``. So for each territory a micro-batch touches:
+
+1. its reports from ``s`` on are filled again (``s`` itself seeds the gap
+   after it; a territory with no report before ``d0`` is filled whole);
+2. the moving average and score of the new days are computed with the six
+   stored filled values up to ``s`` and the stored average at ``s`` in front,
+   so their windows see the same history as a full recompute;
+3. the days whose scores changed are ranked again over every territory's
+   current score on those days.
+
+Each step writes its rows to a changelog (``batch_id=<n>`` folders, rewritten
+on replay), so reports, scored series and rankings are the latest row per key.
+Rankings are stored for every day a territory reports on; the published view
+cuts them to the current common interval, in which every territory is present.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+
+from seriesrank.operators.coverage import key_ranges, reporting_interval, within_interval
+from seriesrank.operators.gaps import fill_missing_days
+from seriesrank.operators.ranking import DEFAULT_PRECISION, ranked_list, top_k_per_day
+from seriesrank.streaming.changelog import batch_folder, read_current, write_batch
+from seriesrank.streaming.reports_stream import DAILY_REPORT_SCHEMA
+
+SCORED_SCHEMA = StructType(
+    [
+        *DAILY_REPORT_SCHEMA.fields,
+        StructField("imputed", BooleanType(), True),
+        StructField("mov_average", DoubleType(), True),
+        StructField("perc_increase", DoubleType(), True),
+    ]
+)
+
+KEY = "country"
+DAY = "day"
+AVERAGE_DAYS = 7
+
+
+def _by_key():
+    return Window.partitionBy(KEY).orderBy(DAY)
+
+
+def recompute_tails(
+    spark: SparkSession, changed: DataFrame, reports_path: str, scored_path: str, fill: str = "share"
+) -> DataFrame:
+    """Scored rows of the touched territories from the first day the changes can reach.
+
+    ``changed`` holds the micro-batch's new daily sums, already written to the
+    reports changelog at ``reports_path``.
+    """
+    touched = changed.groupBy(KEY).agg(F.min(DAY).alias("__d0"))
+    reports = read_current(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY]).join(touched, KEY, "inner")
+    before = reports.where(F.col(DAY) < F.col("__d0")).groupBy(KEY).agg(F.max(DAY).alias("__s"))
+    starts = touched.join(before, KEY, "left").select(KEY, "__s")
+
+    tail_reports = reports.join(starts, KEY, "inner").where(F.col("__s").isNull() | (F.col(DAY) >= F.col("__s")))
+    filled = fill_missing_days(tail_reports.select(KEY, DAY, "cases"), fill)
+    fresh = (
+        filled.join(starts, KEY, "inner")
+        .where(F.col("__s").isNull() | (F.col(DAY) > F.col("__s")))
+        .select(KEY, DAY, "cases", "imputed", F.lit(None).cast("double").alias("__stored_average"), F.lit(False).alias("__context"))
+    )
+    stored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY]).join(
+        starts.where(F.col("__s").isNotNull()), KEY, "inner"
+    )
+    context = stored.where(
+        (F.col(DAY) <= F.col("__s")) & (F.col(DAY) > F.date_sub(F.col("__s"), AVERAGE_DAYS - 1))
+    ).select(KEY, DAY, "cases", "imputed", F.col("mov_average").alias("__stored_average"), F.lit(True).alias("__context"))
+
+    series = fresh.unionByName(context)
+    average = F.avg("cases").over(_by_key().rowsBetween(-(AVERAGE_DAYS - 1), 0))
+    series = series.withColumn(
+        "mov_average", F.when(F.col("__context"), F.col("__stored_average")).otherwise(average)
+    )
+    change = (F.col("mov_average") - F.lag("mov_average").over(_by_key())) / 100.0
+    series = series.withColumn("perc_increase", F.coalesce(change, F.lit(0.0)))
+    return series.where(~F.col("__context")).select(*SCORED_SCHEMA.fieldNames())
+
+
+def rerank_days(spark: SparkSession, days: DataFrame, scored_path: str, k: int = 10) -> DataFrame:
+    """Ranked lists of the given days over every territory's current score on them."""
+    scored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY]).join(days, DAY, "left_semi")
+    return ranked_list(top_k_per_day(scored, k, "perc_increase", KEY, DAY, DEFAULT_PRECISION), KEY, DAY)
+
+
+def apply_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    reports_path: str,
+    scored_path: str,
+    rankings_path: str,
+    fill: str = "share",
+    k: int = 10,
+) -> None:
+    """Fold one micro-batch of new daily sums into the reports, scored series and rankings.
+
+    Each result is written once and read back from its changelog folder, so
+    the micro-batch is not computed twice.
+    """
+    write_batch(batch, reports_path, batch_id)
+    changed = spark.read.schema(DAILY_REPORT_SCHEMA).parquet(batch_folder(reports_path, batch_id))
+    write_batch(recompute_tails(spark, changed, reports_path, scored_path, fill), scored_path, batch_id)
+    fresh = spark.read.schema(SCORED_SCHEMA).parquet(batch_folder(scored_path, batch_id))
+    write_batch(rerank_days(spark, fresh.select(DAY).distinct(), scored_path, k), rankings_path, batch_id)
+
+
+def published_rankings(spark: SparkSession, rankings_path: str, reports_path: str) -> DataFrame:
+    """The current daily rankings of the days in the current common interval."""
+    from seriesrank.streaming.feed_stream import RANKING_SCHEMA
+
+    rankings = read_current(spark, rankings_path, RANKING_SCHEMA, [DAY])
+    reports = read_current(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY])
+    return within_interval(rankings, reporting_interval(key_ranges(reports), "common"), "common", DAY)

@@ -78,10 +78,59 @@ def test_feed_streams_drop_resent_events_and_accept_late_ones(spark, scratch):
     ranges = sorted(tuple(r) for r in feed_stream.current_date_ranges(spark, ranges_t).collect())
     assert ranges == [("Alba", D(2020, 3, 1), D(2020, 3, 3)), ("Borea", D(2020, 3, 2), D(2020, 3, 3))]
 
-    rankings_t, reports_t = os.path.join(scratch, "rankings"), os.path.join(scratch, "reports")
-    feed_stream.start_daily_rankings(spark, src, reports_t, rankings_t, os.path.join(scratch, "ck3")).awaitTermination()
-    published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, rankings_t).collect())
+    tables = os.path.join(scratch, "tables")
+    feed_stream.start_daily_rankings(spark, src, tables, os.path.join(scratch, "ck3")).awaitTermination()
+    published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
     daily_df = spark.createDataFrame(daily, "country string, day date, cases double")
     assert published == sorted(tuple(r) for r in leaders.daily_leaders(daily_df).collect())
-    versions = spark.read.parquet(rankings_t).select(F.max("batch_id")).collect()[0][0]
+    versions = spark.read.parquet(os.path.join(tables, "rankings")).select(F.max("batch_id")).collect()[0][0]
     assert versions == 1
+
+
+def test_incremental_rankings_equal_a_full_recompute_after_every_batch(spark, scratch):
+    import random
+
+    from seriesrank.streaming import incremental
+    from seriesrank.streaming.changelog import read_current
+    from seriesrank.operators import trend
+
+    # Made-up feed: five territories reporting over three weeks, delivered in
+    # six files; later files bring late counts inside gaps, before a first day
+    # and after a last day, a new territory, re-sent events and null counts.
+    rng = random.Random(7)
+    base = D(2020, 3, 1)
+    names = ["Alba", "Borea", "Cote_d'Or", "Dune", "Eris"]
+    files, next_id = [], 1
+    for f in range(6):
+        rows = []
+        for _ in range(14):
+            name = rng.choice(names[: 3 + f // 2])
+            day = base + dt.timedelta(days=rng.randint(0, 20 if f else 12))
+            cases = rng.choice([None, -2.0] + [float(v) for v in range(0, 30, 3)])
+            rows.append((next_id, dt.datetime(2020, 4, 1) + dt.timedelta(hours=next_id), name, day, cases, None))
+            next_id += 1
+        if files:
+            rows.append(files[-1][0])
+        files.append(rows)
+    src, tables, ck = (os.path.join(scratch, p) for p in ("feed", "tables", "ck"))
+    folders = feed_stream.ranking_tables(tables)
+    delivered = []
+    for rows in files:
+        deliver(spark, rows, FEED_SCHEMA, src)
+        delivered.extend(rows)
+        feed_stream.start_daily_rankings(spark, src, tables, ck).awaitTermination()
+        events = {r[0]: r for r in delivered}.values()
+        sums = {}
+        for _, _, name, day, cases, _ in events:
+            total = sums.get((name, day), None)
+            sums[(name, day)] = total if cases is None else (cases if total is None else total + cases)
+        daily = spark.createDataFrame([(k[0], k[1], v) for k, v in sums.items()], "country string, day date, cases double")
+        expected_scored = sorted(tuple(r) for r in trend.series_statistics(daily).collect())
+        kept = read_current(spark, folders["scored"], incremental.SCORED_SCHEMA, ["country", "day"])
+        got_scored = sorted(tuple(r) for r in kept.collect())
+        assert len(got_scored) == len(expected_scored)
+        for g, e in zip(got_scored, expected_scored):
+            assert g[:4] == e[:4]
+            assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in zip(g[4:], e[4:])), (g, e)
+        published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
+        assert published == sorted(tuple(r) for r in leaders.daily_leaders(daily).collect())
