@@ -336,6 +336,14 @@ DAILY_TOP_TEN_RELATIVE = _top_ten("relative", "common", _SCORED_STD)
 
 DAILY_TOP_TEN_SPAN = _top_ten("perc_increase", "span", _SCORED_STD)
 
+_FILLED_ZERO = """
+filled AS (
+  SELECT country, day, cases, false AS imputed FROM clean
+  UNION ALL
+  SELECT country, day, 0.0, true FROM missing)"""
+
+DAILY_TOP_TEN_ZERO = _top_ten("perc_increase", "common", (*_STD, _FILLED_ZERO, _SMOOTHED, _SCORED))
+
 DAILY_TOP_TEN_SPREAD = _top_ten("perc_increase", "common", (*_STD, _FILLED_SPREAD, _SMOOTHED, _SCORED))
 
 RESTRICT_THEN_TOP_TEN = _top_ten(

@@ -184,3 +184,19 @@ def test_csv_headers_of_every_file_removed(spark, scratch):
     assert prepare.drop_header_rows(raw).count() == 3
     empty_field = with_header.where(F.col("country") == "Alba").select("cumulative_number").collect()
     assert all(r[0] is None for r in empty_field)
+
+
+def test_quarantine_holds_exactly_the_rejected_lines(spark, scratch):
+    rows = [
+        ("a.csv", 1, *HEADER),
+        line("a.csv", 2, "01/03/2020", "5", "Alba"),
+        line("a.csv", 3, "31/02/2020", "5", "Alba"),
+        line("a.csv", 4, "01/03/2020", "n/a", None),
+        line("a.csv", 2, "01/03/2020", "5", "Alba"),
+    ]
+    classified = prepare.validate_reports(spark.createDataFrame(rows, LINE_SCHEMA))
+    path = os.path.join(scratch, "quarantine")
+    prepare.write_quarantine(classified, path)
+    kept = sorted((r["line_no"], r["status"], r["cases_ok"]) for r in spark.read.parquet(path).collect())
+    assert kept == [(1, "header", False), (3, "bad_date", True), (4, "no_country", False)]
+    assert classified.where("status = 'ok'").count() == 1

@@ -68,6 +68,7 @@ CASES = {
     "daily_top_ten_relative": (cr.daily_top_ten_relative, sql.DAILY_TOP_TEN_RELATIVE),
     "daily_rank_all": (cr.daily_rank_all, sql.DAILY_RANK_ALL),
     "top_ten_days_per_key": (cr.top_ten_days_per_key, sql.TOP_TEN_DAYS_PER_KEY),
+    "daily_top_ten_zero": (cr.daily_top_ten_zero, sql.DAILY_TOP_TEN_ZERO),
 }
 
 
