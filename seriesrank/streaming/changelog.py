@@ -54,10 +54,3 @@ def read_current(spark: SparkSession, path: str, schema: StructType, keys: Seque
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("__latest"))
     return latest.select(*keys, *[F.col("__latest").getField(v).alias(v) for v in values])
-
-
-def read_latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the highest ``batch_id`` folder: the last published version of a result."""
-    log = read_log(spark, path, schema)
-    newest = log.agg(F.max(BATCH_COL)).scalar()
-    return log.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)

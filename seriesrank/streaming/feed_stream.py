@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     DoubleType,
     LongType,
@@ -52,9 +51,6 @@ RANGE_SCHEMA = StructType(
     ]
 )
 
-RANKING_SCHEMA = StructType(
-    [StructField("day", DateType(), True), StructField("top_ten", ArrayType(StringType()), True)]
-)
 
 
 def feed_events(spark: SparkSession, source_folder: str, max_files_per_trigger: int = 1) -> DataFrame:

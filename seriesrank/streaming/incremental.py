@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, StringType, StructField, StructType
 
 from seriesrank.operators.coverage import key_ranges, reporting_interval, within_interval
 from seriesrank.operators.gaps import fill_missing_days
@@ -39,6 +39,10 @@ SCORED_SCHEMA = StructType(
     ]
 )
 
+RANKING_SCHEMA = StructType(
+    [StructField("day", DateType(), True), StructField("top_ten", ArrayType(StringType()), True)]
+)
+
 KEY = "country"
 DAY = "day"
 AVERAGE_DAYS = 7
@@ -115,8 +119,6 @@ def apply_batch(
 
 def published_rankings(spark: SparkSession, rankings_path: str, reports_path: str) -> DataFrame:
     """The current daily rankings of the days in the current common interval."""
-    from seriesrank.streaming.feed_stream import RANKING_SCHEMA
-
     rankings = read_current(spark, rankings_path, RANKING_SCHEMA, [DAY])
     reports = read_current(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY])
     return within_interval(rankings, reporting_interval(key_ranges(reports), "common"), "common", DAY)
