@@ -2,11 +2,17 @@
 
 A streaming aggregate in ``update`` mode emits, per micro-batch, only the keys
 whose value changed. Each micro-batch is written to its own
-``batch_id=<n>`` folder with mode ``overwrite``; a micro-batch that is
+``batches/batch_id=<n>`` folder with mode ``overwrite``; a micro-batch that is
 replayed after a failure or restart rewrites the same folder with the same
 rows, so the table neither loses nor doubles anything. The current table is
 the row with the highest ``batch_id`` for each key, a grouped aggregate that
 combines map-side.
+
+Every few micro-batches the current table is written as a snapshot
+(``snapshots/upto=<n>``) and, once that write has committed, a one-row marker
+(``markers/upto=<n>``). Readers start from the newest marked snapshot and add
+only the batches after it, so reads do not grow with the number of
+micro-batches, and a snapshot whose write did not finish is never used.
 """
 
 from __future__ import annotations
@@ -19,38 +25,113 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COL = "batch_id"
+SNAPSHOT_COL = "upto"
+MARKER_SCHEMA = StructType([StructField("rows", LongType(), True), StructField(SNAPSHOT_COL, LongType(), True)])
+
+
+def _root(path: str) -> str:
+    return path.rstrip("/")
 
 
 def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+    return f"{_root(path)}/batches/{BATCH_COL}={batch_id}"
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay of the same batch replaces them."""
-    batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+def snapshot_folder(path: str, batch_id: int) -> str:
+    return f"{_root(path)}/snapshots/{SNAPSHOT_COL}={batch_id}"
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends each micro-batch to the changelog at ``path``."""
+def marker_folder(path: str, batch_id: int) -> str:
+    return f"{_root(path)}/markers/{SNAPSHOT_COL}={batch_id}"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
 
-    return write
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows; a replay of the same batch replaces them."""
+    batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every row of the changelog at ``path`` with its ``batch_id``; empty before the first batch."""
-    log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
+def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.schema(log_schema).parquet(path)
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException:
-        return spark.createDataFrame([], log_schema)
+        return spark.createDataFrame([], schema)
+
+
+def latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
+    """The id of the newest snapshot whose marker exists, at most ``upto``; None when there is none."""
+    markers = _read(spark, f"{_root(path)}/markers", MARKER_SCHEMA)
+    if upto is not None:
+        markers = markers.where(F.col(SNAPSHOT_COL) <= upto)
+    newest = markers.agg(F.max(SNAPSHOT_COL)).first()[0]
+    return None if newest is None else int(newest)
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+def read_log(
+    spark: SparkSession, path: str, schema: StructType, upto: int | None = None, snapshot_upto: int | None = None
+) -> DataFrame:
+    """Rows of the changelog with their ``batch_id``: the newest usable snapshot and the batches after it.
+
+    ``upto`` leaves out batches after that id (a micro-batch that is being
+    rewritten must not read its own folder); ``snapshot_upto`` limits the
+    snapshot used and defaults to ``upto``. Empty before the first batch.
+    """
+    log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
+    batches = _read(spark, f"{_root(path)}/batches", log_schema)
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COL) <= upto)
+    snapshot = latest_snapshot(spark, path, upto if snapshot_upto is None else snapshot_upto)
+    if snapshot is None:
+        return batches
+    base = _read(spark, snapshot_folder(path, snapshot), schema).withColumn(BATCH_COL, F.lit(snapshot).cast("bigint"))
+    return base.unionByName(batches.where(F.col(BATCH_COL) > snapshot))
+
+
+def read_current(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: Sequence[str],
+    upto: int | None = None,
+    snapshot_upto: int | None = None,
+) -> DataFrame:
     """The latest row of every key in the changelog at ``path``, with the columns of ``schema``."""
-    log = read_log(spark, path, schema)
+    log = read_log(spark, path, schema, upto, snapshot_upto)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("__latest"))
     return latest.select(*keys, *[F.col("__latest").getField(v).alias(v) for v in values])
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], batch_id: int) -> None:
+    """Write the table as of ``batch_id`` as a snapshot, then its marker.
+
+    The snapshot is built from older snapshots and batches only, never from
+    itself, so a replayed compaction can rewrite it.
+    """
+    current = read_current(spark, path, schema, keys, upto=batch_id, snapshot_upto=batch_id - 1)
+    current.write.mode("overwrite").parquet(snapshot_folder(path, batch_id))
+    rows = spark.read.schema(schema).parquet(snapshot_folder(path, batch_id)).count()
+    spark.createDataFrame([(rows,)], "rows bigint").write.mode("overwrite").parquet(marker_folder(path, batch_id))
+
+
+def compaction_due(batch_id: int, compact_every: int | None) -> bool:
+    return bool(compact_every) and (batch_id + 1) % compact_every == 0
+
+
+def changelog_writer(
+    path: str,
+    schema: StructType | None = None,
+    keys: Sequence[str] | None = None,
+    compact_every: int | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each micro-batch to the changelog at ``path``.
+
+    With ``schema``, ``keys`` and ``compact_every``, the table is compacted
+    after every ``compact_every``-th micro-batch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+        if schema is not None and keys is not None and compaction_due(batch_id, compact_every):
+            compact(batch.sparkSession, path, schema, keys, batch_id)
+
+    return write

@@ -77,6 +77,9 @@ def date_range_updates(spark: SparkSession, source_folder: str, max_files_per_tr
     return events.groupBy("country").agg(F.min("report_day").alias("first_day"), F.max("report_day").alias("last_day"))
 
 
+DEFAULT_COMPACT_EVERY = 20
+
+
 def _start(updates: DataFrame, sink, checkpoint_path: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_path)
     if available_now:
@@ -94,10 +97,12 @@ def start_daily_reports(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int = 1,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the feed's daily reports table at ``table_path`` current."""
     updates = daily_report_updates(spark, source_folder, max_files_per_trigger)
-    return _start(updates, changelog_writer(table_path), checkpoint_path, available_now, processing_time)
+    sink = changelog_writer(table_path, DAILY_REPORT_SCHEMA, ["country", "day"], compact_every)
+    return _start(updates, sink, checkpoint_path, available_now, processing_time)
 
 
 def start_date_ranges(
@@ -108,10 +113,12 @@ def start_date_ranges(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int = 1,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each territory's first and last report day at ``table_path`` current."""
     updates = date_range_updates(spark, source_folder, max_files_per_trigger)
-    return _start(updates, changelog_writer(table_path), checkpoint_path, available_now, processing_time)
+    sink = changelog_writer(table_path, RANGE_SCHEMA, ["country"], compact_every)
+    return _start(updates, sink, checkpoint_path, available_now, processing_time)
 
 
 def start_daily_rankings(
@@ -124,6 +131,7 @@ def start_daily_rankings(
     max_files_per_trigger: int = 1,
     fill: str = "share",
     k: int = 10,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the daily reports, scored series and daily top ten under ``table_folder`` current.
 
@@ -137,7 +145,7 @@ def start_daily_rankings(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         incremental.apply_batch(
-            spark, batch, batch_id, folders["reports"], folders["scored"], folders["rankings"], fill, k
+            spark, batch, batch_id, folders["reports"], folders["scored"], folders["rankings"], fill, k, compact_every
         )
 
     updates = daily_report_updates(spark, source_folder, max_files_per_trigger)

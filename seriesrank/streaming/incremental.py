@@ -12,8 +12,10 @@ only on reports up to ``s``. So for each territory a micro-batch touches:
 3. the days whose scores changed are ranked again over every territory's
    current score on those days.
 
-Each step writes its rows to a changelog (``batch_id=<n>`` folders, rewritten
-on replay), so reports, scored series and rankings are the latest row per key.
+Each step writes its rows to a changelog (one folder per micro-batch,
+rewritten on replay), so reports, scored series and rankings are the latest
+row per key. A micro-batch reads a table it is about to rewrite only up to the
+batch before it, so a replay never reads the files it replaces.
 Rankings are stored for every day a territory reports on; the published view
 cuts them to the current common interval, in which every territory is present.
 """
@@ -27,7 +29,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, Stri
 from seriesrank.operators.coverage import key_ranges, reporting_interval, within_interval
 from seriesrank.operators.gaps import fill_missing_days
 from seriesrank.operators.ranking import DEFAULT_PRECISION, ranked_list, top_k_per_day
-from seriesrank.streaming.changelog import batch_folder, read_current, write_batch
+from seriesrank.streaming.changelog import batch_folder, compact, compaction_due, read_current, write_batch
 from seriesrank.streaming.reports_stream import DAILY_REPORT_SCHEMA
 
 SCORED_SCHEMA = StructType(
@@ -53,15 +55,21 @@ def _by_key():
 
 
 def recompute_tails(
-    spark: SparkSession, changed: DataFrame, reports_path: str, scored_path: str, fill: str = "share"
+    spark: SparkSession,
+    changed: DataFrame,
+    batch_id: int,
+    reports_path: str,
+    scored_path: str,
+    fill: str = "share",
 ) -> DataFrame:
     """Scored rows of the touched territories from the first day the changes can reach.
 
-    ``changed`` holds the micro-batch's new daily sums, already written to the
-    reports changelog at ``reports_path``.
+    ``changed`` holds micro-batch ``batch_id``'s new daily sums, already
+    written to the reports changelog at ``reports_path``.
     """
     touched = changed.groupBy(KEY).agg(F.min(DAY).alias("__d0"))
-    reports = read_current(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY]).join(touched, KEY, "inner")
+    current_reports = read_current(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY], upto=batch_id)
+    reports = current_reports.join(touched, KEY, "inner")
     before = reports.where(F.col(DAY) < F.col("__d0")).groupBy(KEY).agg(F.max(DAY).alias("__s"))
     starts = touched.join(before, KEY, "left").select(KEY, "__s")
 
@@ -72,7 +80,7 @@ def recompute_tails(
         .where(F.col("__s").isNull() | (F.col(DAY) > F.col("__s")))
         .select(KEY, DAY, "cases", "imputed", F.lit(None).cast("double").alias("__stored_average"), F.lit(False).alias("__context"))
     )
-    stored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY]).join(
+    stored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY], upto=batch_id - 1).join(
         starts.where(F.col("__s").isNotNull()), KEY, "inner"
     )
     context = stored.where(
@@ -89,9 +97,9 @@ def recompute_tails(
     return series.where(~F.col("__context")).select(*SCORED_SCHEMA.fieldNames())
 
 
-def rerank_days(spark: SparkSession, days: DataFrame, scored_path: str, k: int = 10) -> DataFrame:
-    """Ranked lists of the given days over every territory's current score on them."""
-    scored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY]).join(days, DAY, "left_semi")
+def rerank_days(spark: SparkSession, days: DataFrame, batch_id: int, scored_path: str, k: int = 10) -> DataFrame:
+    """Ranked lists of the given days over every territory's score on them as of ``batch_id``."""
+    scored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY], upto=batch_id).join(days, DAY, "left_semi")
     return ranked_list(top_k_per_day(scored, k, "perc_increase", KEY, DAY, DEFAULT_PRECISION), KEY, DAY)
 
 
@@ -104,17 +112,24 @@ def apply_batch(
     rankings_path: str,
     fill: str = "share",
     k: int = 10,
+    compact_every: int | None = None,
 ) -> None:
     """Fold one micro-batch of new daily sums into the reports, scored series and rankings.
 
     Each result is written once and read back from its changelog folder, so
-    the micro-batch is not computed twice.
+    the micro-batch is not computed twice. Every ``compact_every``-th batch
+    the three tables are compacted.
     """
     write_batch(batch, reports_path, batch_id)
     changed = spark.read.schema(DAILY_REPORT_SCHEMA).parquet(batch_folder(reports_path, batch_id))
-    write_batch(recompute_tails(spark, changed, reports_path, scored_path, fill), scored_path, batch_id)
+    tails = recompute_tails(spark, changed, batch_id, reports_path, scored_path, fill)
+    write_batch(tails, scored_path, batch_id)
     fresh = spark.read.schema(SCORED_SCHEMA).parquet(batch_folder(scored_path, batch_id))
-    write_batch(rerank_days(spark, fresh.select(DAY).distinct(), scored_path, k), rankings_path, batch_id)
+    write_batch(rerank_days(spark, fresh.select(DAY).distinct(), batch_id, scored_path, k), rankings_path, batch_id)
+    if compaction_due(batch_id, compact_every):
+        compact(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY], batch_id)
+        compact(spark, scored_path, SCORED_SCHEMA, [KEY, DAY], batch_id)
+        compact(spark, rankings_path, RANKING_SCHEMA, [DAY], batch_id)
 
 
 def published_rankings(spark: SparkSession, rankings_path: str, reports_path: str) -> DataFrame:

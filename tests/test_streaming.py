@@ -36,7 +36,7 @@ def test_clean_reports_stream_counts_reloaded_lines_once_across_a_restart(spark,
     second = [line("b.csv", 2, "01/03/2020", "-1", "Alba"), line("b.csv", 3, "01/03/2020", "2", None)]
     deliver(spark, first, LINE_SCHEMA, src)
     deliver(spark, second, LINE_SCHEMA, src)
-    reports_stream.start_clean_reports(spark, src, table, ck).awaitTermination()
+    reports_stream.start_clean_reports(spark, src, table, ck, compact_every=1).awaitTermination()
     # The first file is delivered again, months later, with a revision line.
     deliver(spark, first + [line("a.csv", 9, "02/03/2020", "10", "Alba")], LINE_SCHEMA, src)
     reports_stream.start_clean_reports(spark, src, table, ck).awaitTermination()
@@ -83,7 +83,7 @@ def test_feed_streams_drop_resent_events_and_accept_late_ones(spark, scratch):
     published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
     daily_df = spark.createDataFrame(daily, "country string, day date, cases double")
     assert published == sorted(tuple(r) for r in leaders.daily_leaders(daily_df).collect())
-    versions = spark.read.parquet(os.path.join(tables, "rankings")).select(F.max("batch_id")).collect()[0][0]
+    versions = spark.read.parquet(os.path.join(tables, "rankings", "batches")).select(F.max("batch_id")).collect()[0][0]
     assert versions == 1
 
 
@@ -118,7 +118,7 @@ def test_incremental_rankings_equal_a_full_recompute_after_every_batch(spark, sc
     for rows in files:
         deliver(spark, rows, FEED_SCHEMA, src)
         delivered.extend(rows)
-        feed_stream.start_daily_rankings(spark, src, tables, ck).awaitTermination()
+        feed_stream.start_daily_rankings(spark, src, tables, ck, compact_every=2).awaitTermination()
         events = {r[0]: r for r in delivered}.values()
         sums = {}
         for _, _, name, day, cases, _ in events:
@@ -134,3 +134,18 @@ def test_incremental_rankings_equal_a_full_recompute_after_every_batch(spark, sc
             assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in zip(g[4:], e[4:])), (g, e)
         published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
         assert published == sorted(tuple(r) for r in leaders.daily_leaders(daily).collect())
+
+        assert sorted(tuple(r) for r in kept.collect()) == got_scored
+
+    # A micro-batch replayed after a failure rewrites its own folders from the
+    # same input and changes nothing.
+    from seriesrank.streaming.changelog import batch_folder
+
+    last = len(files) - 1
+    replayed = spark.createDataFrame(
+        spark.read.schema("country string, day date, cases double").parquet(batch_folder(folders["reports"], last)).collect(),
+        "country string, day date, cases double",
+    )
+    before = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
+    incremental.apply_batch(spark, replayed, last, folders["reports"], folders["scored"], folders["rankings"], compact_every=2)
+    assert sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect()) == before
