@@ -136,10 +136,13 @@ def fill_missing_days(
 
 
 def union_missing_rows(reports: DataFrame, key: str = "country", day: str = "day", value: str = "cases") -> DataFrame:
-    """Reports unchanged plus a zero-valued, imputed row for every missing day (``UNION ALL``)."""
-    reported = reports.select(key, day, F.col(value).cast("double").alias(value), F.lit(False).alias("imputed"))
-    missing = missing_days(reports, key, day).select(key, day, F.lit(0.0).alias(value), F.lit(True).alias("imputed"))
-    return reported.unionByName(missing)
+    """Reports unchanged plus a zero-valued, imputed row for every missing day.
+
+    The union of the reports and their missing days, produced in the same
+    single window pass as the other fillings (``zero`` filling), so the
+    reports are read and shuffled once rather than once per side of a union.
+    """
+    return fill_missing_days(reports, "zero", key, day, value)
 
 
 def gap_summary(reports: DataFrame, key: str = "country", day: str = "day") -> DataFrame:
