@@ -155,6 +155,17 @@ def line_days(raw: DataFrame, date_col: str = "date_rep", key_col: str = "countr
     return lines.select(F.col(key_col).alias("country"), parse_day(date_col).alias("day"))
 
 
+def report_days(raw: DataFrame, date_col: str = "date_rep", key_col: str = "country") -> DataFrame:
+    """The distinct ``(country, day)`` pairs of the clean reports, without deduplicating lines.
+
+    A pair is in the clean reports exactly when some valid line carries it,
+    and copies or sums cannot change that, so the pairs need only a partial
+    aggregate by key and day instead of a shuffle of every line by identity.
+    """
+    valid = line_days(raw, date_col, key_col).where(F.col("day").isNotNull())
+    return valid.distinct()
+
+
 def sum_daily(lines: DataFrame, key: str = "country", day: str = "day", value: str = "cases") -> DataFrame:
     """One row per key and day; the value is the sum of non-null values, null when none."""
     return lines.groupBy(key, day).agg(F.sum(value).alias(value))

@@ -36,8 +36,13 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.clean_reports(raw_lines(spark, folder))
 
 
+def _report_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (country, day) pairs of the clean reports, taken from the lines with one partial aggregate."""
+    return prepare.report_days(raw_lines(spark, folder))
+
+
 def _ranges(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.key_ranges(clean(spark, folder))
+    return coverage.key_ranges(_report_days(spark, folder))
 
 
 def _common_interval(spark: SparkSession, folder: str, keys: DataFrame | None = None) -> DataFrame:
@@ -133,19 +138,20 @@ def clean_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.distinct_keys(clean(spark, folder))
+    return prepare.distinct_keys(_report_days(spark, folder))
 
 
 def dataset_size(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.dataset_size(clean(spark, folder))
+    """Rows and territories of the clean reports: one row per distinct (country, day) pair."""
+    return prepare.dataset_size(_report_days(spark, folder))
 
 
 def approx_dataset_size(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.dataset_size(clean(spark, folder), approximate=True)
+    return prepare.dataset_size(_report_days(spark, folder), approximate=True)
 
 
 def first_n_countries(spark: SparkSession, folder: str, n: int = DEFAULT_KEYS) -> DataFrame:
-    return prepare.first_keys(clean(spark, folder), n)
+    return prepare.first_keys(_report_days(spark, folder), n)
 
 
 def preprocess(spark: SparkSession, folder: str, n: int | None = DEFAULT_KEYS) -> DataFrame:
@@ -160,7 +166,7 @@ def sort_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_days(spark: SparkSession, folder: str) -> DataFrame:
-    days = clean(spark, folder).select("day").distinct()
+    days = _report_days(spark, folder).select("day").distinct()
     return days.select("day", format_day("day").alias("day_text"))
 
 
@@ -222,27 +228,27 @@ def reporting_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_active_keys(spark: SparkSession, folder: str) -> DataFrame:
-    reports = clean(spark, folder)
-    return coverage.daily_active_keys(reports, coverage.key_ranges(reports))
+    days = _report_days(spark, folder)
+    return coverage.daily_active_keys(days, coverage.key_ranges(days))
 
 
 def day_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.day_arithmetic(_ranges(spark, folder))
 
 
-# Gaps and filling
+# Gaps and filling (jobs that use only report days read the distinct report days)
 
 
 def detect_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.detect_gaps(clean(spark, folder))
+    return gaps.detect_gaps(_report_days(spark, folder))
 
 
 def gap_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.gap_intervals(clean(spark, folder))
+    return gaps.gap_intervals(_report_days(spark, folder))
 
 
 def missing_days(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.missing_days(clean(spark, folder))
+    return gaps.missing_days(_report_days(spark, folder))
 
 
 def next_report_asof(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,11 +272,11 @@ def fill_missing_days_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gap_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.gap_summary(clean(spark, folder))
+    return gaps.gap_summary(_report_days(spark, folder))
 
 
 def longest_gaps(spark: SparkSession, folder: str, n: int = DEFAULT_TOP) -> DataFrame:
-    return gaps.longest_gaps(clean(spark, folder), n)
+    return gaps.longest_gaps(_report_days(spark, folder), n)
 
 
 def fill_totals(spark: SparkSession, folder: str) -> DataFrame:
