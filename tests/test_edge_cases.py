@@ -200,3 +200,21 @@ def test_quarantine_holds_exactly_the_rejected_lines(spark, scratch):
     kept = sorted((r["line_no"], r["status"], r["cases_ok"]) for r in spark.read.parquet(path).collect())
     assert kept == [(1, "header", False), (3, "bad_date", True), (4, "no_country", False)]
     assert classified.where("status = 'ok'").count() == 1
+
+
+def test_csv_write_and_read_round_trip_keeps_every_field(spark, scratch):
+    from seriesrank.sources.csv_reports import write_reports_csv
+
+    # Made-up lines whose fields need quoting or hold spaces and accented letters.
+    texts = [
+        ["01/03/2020", "1", "3", "2020", "5", "0", "Borea, North", "BN", "BRN", "10", "Europe", "1.5"],
+        ["02/03/2020", "2", "3", "2020", "-3", None, 'Say "Hi" Isles', "SH", "SHI", None, "Europe", None],
+        ["03/03/2020", "3", "3", "2020", "n/a", "0", "  Spaced Name ", "SP", "SPN", "7", "Asia", "0.25"],
+        ["dateRep", "day", "month", "year", "cases", "deaths", "Saint_Bákamasato_Isles", "geoId", "c", "p", "e", "n"],
+    ]
+    rows = [("f1.csv" if i < 2 else "f2.csv", i + 1, *t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    folder = os.path.join(scratch, "delivered")
+    write_reports_csv(lines, folder)
+    back = read_reports_csv(spark, folder, header=False)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(t) for t in texts)
