@@ -88,3 +88,37 @@ def on_day(scored: DataFrame, when, day: str = "day") -> DataFrame:
     below a window.
     """
     return scored.where(F.col(day) == F.lit(when).cast("date"))
+
+
+def statistics_on_day(
+    reports: DataFrame,
+    when,
+    days: int = 7,
+    key: str = "country",
+    day: str = "day",
+    value: str = "cases",
+) -> DataFrame:
+    """Scored rows (``share`` filling, scaled change) of one day, equal to the full series' rows.
+
+    The score of day ``d`` needs the filled values of ``d - days`` to ``d``,
+    and those depend only on the reports from the last one on or before
+    ``d - days`` to the first one on or after ``d``. So only those reports of
+    each key are filled and smoothed, instead of the key's whole history.
+    Keys whose range does not reach ``d`` give no row.
+    """
+    target = F.lit(when).cast("date")
+    whole = Window.partitionBy(key)
+    low = F.max(F.when(F.col(day) <= F.date_sub(target, days), F.col(day))).over(whole)
+    high = F.min(F.when(F.col(day) >= target, F.col(day))).over(whole)
+    near = (
+        reports.select(key, day, value)
+        .withColumn("__low", low)
+        .withColumn("__high", high)
+        .where(
+            F.col("__high").isNotNull()
+            & (F.col(day) <= F.col("__high"))
+            & (F.col("__low").isNull() | (F.col(day) >= F.col("__low")))
+        )
+        .drop("__low", "__high")
+    )
+    return on_day(series_statistics(near, days=days, key=key, day=day, value=value), when, day)

@@ -313,7 +313,9 @@ def filter_country(spark: SparkSession, folder: str, country: str = HOT_TERRITOR
 
 
 def lookup_day(spark: SparkSession, folder: str, day: str = LOOKUP_DAY) -> DataFrame:
-    return trend.on_day(_scored(spark, folder), day).select("country", "day", "mov_average", "perc_increase")
+    """All territories' scores on one day, filling only the reports around that day."""
+    scored = trend.statistics_on_day(clean(spark, folder), day)
+    return scored.select("country", "day", "mov_average", "perc_increase")
 
 
 # Rankings
