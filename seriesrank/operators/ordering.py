@@ -2,8 +2,8 @@
 
 ``top_n`` keeps the first ``n`` rows of an order. It is a ``row_number``
 window over a constant group with a ``<= n`` filter, which Spark plans as a
-partial ``WindowGroupLimit`` in every task followed by one final merge of at
-most ``n`` rows per task.
+top-n in every task (``TakeOrderedAndProject``) followed by one merge of at
+most ``n`` rows per task; the window then numbers only those ``n`` rows.
 
 ``position_in_order`` numbers all rows of a (possibly huge) group. A plain
 ``row_number`` window would sort each whole group in one task. Instead the

@@ -54,3 +54,11 @@ def test_watchlist_restriction_is_applied_before_the_aggregates(spark, folder):
     semi_join = optimized.find("Join LeftSemi")
     line_dedupe = optimized.find("Aggregate [source_file")
     assert line_dedupe != -1 and semi_join > line_dedupe
+
+
+@pytest.mark.parametrize("job", [cr.first_n_countries, cr.longest_gaps])
+def test_bounded_top_n_limits_each_task_before_the_merge(spark, folder, job):
+    text = plan_text(job(spark, folder)).split("\n\n")[0]
+    window = text.find("Window (")
+    bounded = max(text.find("TakeOrderedAndProject"), text.find("WindowGroupLimit"))
+    assert window != -1 and bounded > window, text
