@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seriesrank.llm import benchmark_search, license_scan, line_frequency
+from seriesrank.llm import benchmark_search, license_scan, line_frequency, minimax_shards, mixture_packing, token_files
+from seriesrank.llm.token_ids import default_tokenizer
+from seriesrank.sources.scratch import fresh_folder
 from seriesrank.sources.tables import read_table
 
 
@@ -24,3 +27,39 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
     return found.drop("items")
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files and read back each document's place and checksum."""
+    files = fresh_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), files, default_tokenizer())
+    return token_files.token_checksums(token_files.read_token_index(spark, files))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in training sequences that each hold the corpus's mixture of sources."""
+    pieces = mixture_packing.pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes; equal texts share a shard."""
+    placed = minimax_shards.shard_documents(read_table(spark, folder, "documents"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
