@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesrank.llm import benchmark_search, license_scan, line_frequency, minimax_shards, mixture_packing, token_files
+from seriesrank.llm import (
+    benchmark_search,
+    jaccard_join,
+    license_scan,
+    line_frequency,
+    minimax_shards,
+    mixture_packing,
+    personal_data,
+    token_files,
+)
 from seriesrank.llm.token_ids import default_tokenizer
 from seriesrank.sources.scratch import fresh_folder
 from seriesrank.sources.tables import read_table
@@ -63,3 +72,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and its number of similar documents."""
+    return jaccard_join.join_similar(read_table(spark, folder, "documents"))
