@@ -13,6 +13,7 @@ from seriesrank.llm import (
     minimax_shards,
     mixture_packing,
     personal_data,
+    repeated_passages,
     token_files,
 )
 from seriesrank.llm.token_ids import default_tokenizer
@@ -82,3 +83,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and its number of similar documents."""
     return jaccard_join.join_similar(read_table(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier documents already have, and the checksum of the rest."""
+    cut = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
