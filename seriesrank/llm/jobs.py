@@ -13,6 +13,7 @@ from seriesrank.llm import (
     minimax_shards,
     mixture_packing,
     personal_data,
+    pseudo_likelihood,
     repeated_passages,
     token_files,
 )
@@ -89,3 +90,8 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier documents already have, and the checksum of the rest."""
     cut = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a masked language model trained on all of them."""
+    return pseudo_likelihood.score_documents(read_table(spark, folder, "documents"))
