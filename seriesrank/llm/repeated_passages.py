@@ -34,8 +34,9 @@ from seriesrank.llm import texts as tx
 
 LENGTH = 50
 GRAM = 12
-GROUP_BYTES = 16 << 20
-BATCH_SUFFIXES = 1 << 20
+SLICE_BYTES = 2 << 20
+GROUP_BYTES = 8 << 20
+BATCH_SUFFIXES = 1 << 18
 
 _PACKED = {"ids": np.int64, "marks": np.int32, "runs": np.int32, "starts": np.int32, "counts": np.int32}
 _RUNS = "part int, " + ", ".join(f"{name} binary" for name in _PACKED) + ", data binary"
@@ -43,7 +44,7 @@ _SPANS = "id bigint, mark int, spans array<int>"
 
 
 def _compress(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values), 1)
+    return zstandard.compress(np.ascontiguousarray(values), 3)
 
 
 def suffix_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ def _dealer(parts: int):
     schema = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in _PACKED), ("data", pa.binary())])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.text_slices(batches):
+        for batch in tx.text_slices(batches, SLICE_BYTES):
             data, offsets = tx.text_bytes(batch.column("text"))
             starts, counts, hashes = suffix_runs(data, offsets)
             if not starts.size:
@@ -185,9 +186,13 @@ def _scan(table: pa.Table) -> pa.Table:
         out.append(_spans(runs["ids"], runs["marks"], runs["starts"], runs["counts"]))
     if table.num_rows:
         runs = _unpacked(table)
-        data = np.frombuffer(b"".join(zstandard.decompress(x) for x in table.column("data").to_pylist()), np.uint8)
         lengths = runs["counts"].astype(np.int64) + LENGTH - 1
         offsets = np.cumsum(lengths) - lengths
+        data, filled = np.empty(lengths.sum(), np.uint8), 0
+        for packed in table.column("data"):
+            piece = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+            data[filled : filled + piece.size] = piece
+            filled += piece.size
         order = np.argsort(runs["ids"], kind="stable")
         ids, counts = runs["ids"][order], runs["counts"][order].astype(np.int64)
         family, at = SuffixFamily(), 0
