@@ -21,6 +21,7 @@ with the same id never remove each other's text.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,12 +36,14 @@ from seriesrank.llm import texts as tx
 LENGTH = 50
 GRAM = 12
 SLICE_BYTES = 2 << 20
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 16 << 20
 BATCH_SUFFIXES = 1 << 18
 
 _PACKED = {"ids": np.int64, "marks": np.int32, "runs": np.int32, "starts": np.int32, "counts": np.int32}
 _RUNS = "part int, " + ", ".join(f"{name} binary" for name in _PACKED) + ", data binary"
-_SPANS = "id bigint, mark int, spans array<int>"
+_SPAN_TYPES = {"ids": np.int64, "marks": np.int32, "starts": np.int32, "lengths": np.int32}
+_SPANS = "part int, " + ", ".join(f"{name} binary" for name in _SPAN_TYPES)
+_TEXTS = "part int, ids binary, marks binary, nulls binary, sizes binary, data binary"
 
 
 def _compress(values: np.ndarray) -> bytes:
@@ -72,6 +75,12 @@ def suffix_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends - starts, least[starts]
 
 
+def document_parts(ids: np.ndarray, marks: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the documents that each id and mark belongs to."""
+    keys = tx.mixed(ids.astype(np.int64).view(np.uint64) + marks.astype(np.int64).view(np.uint64))
+    return (keys % np.uint64(parts)).astype(np.int64)
+
+
 def _rows(part: int, picked: np.ndarray, texts: np.ndarray, ids: np.ndarray, marks: np.ndarray, starts, counts, data):
     """One row that carries the ``picked`` runs, text by text."""
     owners, runs = np.unique(texts[picked], return_counts=True)
@@ -167,23 +176,32 @@ def _unpacked(table: pa.Table) -> dict[str, np.ndarray]:
     return out | {name: np.repeat(out[name], runs) for name in ("ids", "marks")}
 
 
-def _spans(ids: np.ndarray, marks: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Removed spans, as starts and ends in turn, in one row for each text."""
-    order = np.lexsort((starts, marks, ids))
-    ids, marks, starts, counts = ids[order], marks[order], starts[order], counts[order]
-    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))[: ids.size])
-    flat = np.stack([starts, starts + counts + LENGTH - 1], axis=1).astype(np.int32).ravel()
-    lists = pa.ListArray.from_arrays(pa.array(np.append(2 * first, flat.size).astype(np.int32)), pa.array(flat))
-    return pa.table([pa.array(ids[first]), pa.array(marks[first]), lists], ["id", "mark", "spans"])
+def _spans(parts: int, ids: np.ndarray, marks: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Removed spans, packed in one row for each part of the documents."""
+    owners = document_parts(ids, marks, parts)
+    order = np.lexsort((starts, ids, owners))
+    cuts = np.searchsorted(owners[order], np.arange(parts + 1))
+    rows = []
+    for part in np.flatnonzero(np.diff(cuts)):
+        own = order[cuts[part] : cuts[part + 1]]
+        values = (ids[own], marks[own], starts[own], counts[own] + LENGTH - 1)
+        rows.append([part, *(_compress(v.astype(_SPAN_TYPES[k])) for k, v in zip(_SPAN_TYPES, values, strict=True))])
+    schema = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in _SPAN_TYPES)])
+    columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
 
+def _scanner(parts: int):
+    return lambda table: _scan(table, parts)
 
-def _scan(table: pa.Table) -> pa.Table:
+
+def _scan(table: pa.Table, parts: int) -> pa.Table:
     settled = table.filter(pc.is_null(table.column("data")))
     table = table.filter(pc.is_valid(table.column("data")))
     out = []
     if settled.num_rows:
         runs = _unpacked(settled)
-        out.append(_spans(runs["ids"], runs["marks"], runs["starts"], runs["counts"]))
+        out.append(_spans(parts, runs["ids"], runs["marks"], runs["starts"], runs["counts"]))
     if table.num_rows:
         runs = _unpacked(table)
         lengths = runs["counts"].astype(np.int64) + LENGTH - 1
@@ -200,13 +218,13 @@ def _scan(table: pa.Table) -> pa.Table:
         while at < order.size:
             end = int(np.searchsorted(reached, reached[at] + BATCH_SUFFIXES))
             end = int(np.searchsorted(ids, ids[min(end, order.size - 1)], "right"))
-            out.append(_scanned(family, data, offsets, runs, order[at:end]))
+            out.append(_spans(parts, *_scanned(family, data, offsets, runs, order[at:end])))
             at = end
     return pa.concat_tables(out)
 
 
-def _scanned(family: SuffixFamily, data: np.ndarray, offsets: np.ndarray, runs: dict, batch: np.ndarray) -> pa.Table:
-    """Removed spans of one batch of runs."""
+def _scanned(family: SuffixFamily, data: np.ndarray, offsets: np.ndarray, runs: dict, batch: np.ndarray):
+    """Removed spans of one batch of runs: id and mark of their text, place, number of suffixes."""
     counts = runs["counts"][batch].astype(np.int64)
     sizes = counts + LENGTH - 1
     begins = np.cumsum(sizes) - sizes
@@ -221,33 +239,74 @@ def _scanned(family: SuffixFamily, data: np.ndarray, offsets: np.ndarray, runs:
     first = hit[fresh]
     lengths = np.diff(np.append(np.flatnonzero(fresh), hit.size))
     places = np.repeat(runs["starts"][batch], counts)[first] + step[first]
-    return _spans(ids[first], np.repeat(runs["marks"][batch], counts)[first], places, lengths)
-
-
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-    for batch in tx.text_slices(batches):
-        rows = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            raw, merged = text.encode(), []
-            for start, end in sorted(zip(spans[::2], spans[1::2], strict=True)) if spans else ():
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], end)
-                else:
-                    merged.append([start, end])
-            edges = [0, *(x for span in merged for x in span), len(raw)]
-            kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if merged else raw
-            rows.append((len(raw), len(raw) - len(kept), len(merged), kept))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [*[pa.int64()] * 3, pa.binary()], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
+    return ids[first], np.repeat(runs["marks"][batch], counts)[first], places, lengths
+
+
+def _sender(parts: int):
+    """Pack whole texts into one row for each slice and part of the documents."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.text_slices(batches, SLICE_BYTES):
+            data, offsets = tx.text_bytes(batch.column("text"))
+            ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
+            nulls = batch.column("unnamed").to_numpy(zero_copy_only=False).astype(np.uint8)
+            owners, rows = document_parts(ids, marks, parts), []
+            for part in np.unique(owners):
+                own = np.flatnonzero(owners == part)
+                sizes = np.diff(offsets)[own]
+                text = b"".join(data[offsets[i] : offsets[i + 1]].tobytes() for i in own)
+                packed = [_compress(x) for x in (ids[own], marks[own], nulls[own], sizes)]
+                rows.append([part, *packed, zstandard.compress(text, 3)])
+            types = [pa.int32(), *[pa.binary()] * 5]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in _TEXTS.split(", ")])
+
+    return send
+
+
+def cut_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> tuple[int, bytes]:
+    """The number of separate removed stretches and the bytes that stay; ``spans`` are starts and lengths, in order."""
+    edges = [0]
+    for start, length in spans:
+        if len(edges) > 1 and start <= edges[-1]:
+            edges[-1] = max(edges[-1], start + length)
+        else:
+            edges += [start, start + length]
+    edges.append(len(text))
+    return len(edges) // 2 - 1, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
+def _cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+    spans: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+    for row in found.to_pylist():
+        ids, marks, starts, lengths = (
+            np.frombuffer(zstandard.decompress(row[name]), kind).tolist() for name, kind in _SPAN_TYPES.items()
+        )
+        for i, mark, start, length in zip(ids, marks, starts, lengths, strict=True):
+            spans[i, mark].append((start, length))
+    rows = []
+    for row in texts.to_pylist():
+        ids, marks, nulls, sizes = (
+            np.frombuffer(zstandard.decompress(row[name]), kind).tolist()
+            for name, kind in (("ids", np.int64), ("marks", np.int32), ("nulls", np.uint8), ("sizes", np.int64))
+        )
+        data, at = zstandard.decompress(row["data"]) if sum(sizes) else b"", 0
+        for i, mark, null, size in zip(ids, marks, nulls, sizes, strict=True):
+            count, kept = cut_spans(data[at : at + size], sorted(spans.get((i, mark), ())))
+            rows.append((None if null else i, size, size - len(kept), count, kept))
+            at += size
+    schema = pa.schema([*((n, pa.int64()) for n in ("doc_id", "n_bytes", "n_removed", "n_spans")), ("kept", pa.binary())])
+    columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document; ``kept`` holds the bytes that stay."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    doc_id = F.col("doc_id").cast("bigint")
     plain = docs.select(
-        F.col("doc_id").cast("bigint"),
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("id"),
+        F.coalesce(doc_id, F.lit(-(1 << 63))).alias("id"),
+        doc_id.isNull().alias("unnamed"),
         F.hash(text).alias("mark"),
         text.alias("text"),
     )
@@ -257,10 +316,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         plain.select("id", "mark", "text")
         .mapInArrow(_dealer(parts), _RUNS)
         .groupBy("part")
-        .applyInArrow(_scan, _SPANS)
-        .groupBy("id", "mark")
-        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .applyInArrow(_scanner(parts), _SPANS)
     )
-    return plain.join(spans, ["id", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(
+    texts = plain.mapInArrow(_sender(parts), _TEXTS)
+    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
