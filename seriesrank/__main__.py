@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     c = sub.add_parser("csv", help="delivered CSV files to daily rankings and a JSON summary")
     c.add_argument("--input", required=True, help="folder of delivered CSV files")
-    c.add_argument("--keys", type=int, default=10, help="keep this many territories, smallest names first")
+    c.add_argument("--keys", type=int, help="keep only this many territories, smallest names first")
+    c.add_argument("--multiline", action="store_true", help="read line breaks inside quoted fields (one task per file)")
     c.add_argument("--summary", required=True, help="folder for the JSON run summary (overwritten)")
     c.add_argument("--out", required=True, help="folder for the rankings as parquet")
     args = parser.parse_args(argv)
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             parser.error("give --out or --show")
     else:
-        rankings = csv_job.run_csv_job(spark, args.input, args.keys, args.summary)
+        rankings = csv_job.run_csv_job(spark, args.input, args.keys, args.summary, multiline=args.multiline)
         rankings.write.mode("overwrite").parquet(args.out)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with an optional minus sign, such as 17, -3 or 0.5.
-DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_number(text: Column | str) -> Column:

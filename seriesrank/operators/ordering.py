@@ -1,9 +1,8 @@
 """Positions in an order, computed without pulling a group into one task.
 
-``top_n`` keeps the first ``n`` rows of an order. It is a ``row_number``
-window over a constant group with a ``<= n`` filter, which Spark plans as a
-top-n in every task (``TakeOrderedAndProject``) followed by one merge of at
-most ``n`` rows per task; the window then numbers only those ``n`` rows.
+``top_n`` keeps the first ``n`` rows of an order. Every task keeps its own
+first ``n`` rows (``TakeOrderedAndProject``), one merge sees at most ``n`` rows
+per task, and a window then numbers only the ``n`` rows that are left.
 
 ``position_in_order`` numbers all rows of a (possibly huge) group. A plain
 ``row_number`` window would sort each whole group in one task. Instead the
@@ -43,7 +42,7 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank"
     if n <= 0:
         return df.withColumn(rank_col, F.lit(0)).where(F.lit(False))
     w = Window.partitionBy(F.lit(0)).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    return df.orderBy(*order).limit(n).withColumn(rank_col, F.row_number().over(w))
 
 
 def position_in_order(

@@ -33,9 +33,6 @@ STATUS_NO_COUNTRY = "no_country"
 STATUS_BAD_DATE = "bad_date"
 STATUS_OK = "ok"
 
-# Above this many keys a key set is joined by shuffle instead of broadcast.
-BROADCAST_KEY_LIMIT = 100_000
-
 
 def is_header(date_text: Column | str = "date_rep") -> Column:
     """True on a header line read as data, false on every other line, never null."""
@@ -100,9 +97,19 @@ def validate_reports(
     )
 
 
-def write_quarantine(classified: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the lines whose status is not ``ok`` to a parquet table at ``path``."""
-    classified.where(F.col("status") != STATUS_OK).write.mode(mode).parquet(path)
+def write_quarantine(
+    raw: DataFrame, path: str, mode: str = "errorifexists", line_identity: Sequence[str] = LINE_IDENTITY
+) -> None:
+    """Write every distinct line whose status is not ``ok``, whole and with its status, to a table at ``path``."""
+    rejected = raw.withColumns({"status": line_status(), "cases_ok": parse_number("cases").isNotNull()}).where(
+        F.col("status") != STATUS_OK
+    )
+    rejected.dropDuplicates(list(line_identity)).write.mode(mode).parquet(path)
+
+
+def usable_lines(raw: DataFrame) -> DataFrame:
+    """The lines whose status is ``ok``, unchanged, ready for ``clean_reports``."""
+    return raw.where(line_status() == STATUS_OK)
 
 
 def typed_lines(
@@ -217,17 +224,13 @@ def first_keys(df: DataFrame, n: int | None, key: str = "country") -> DataFrame:
     return top_n(keys, n, [F.col(key).asc()], rank_col="rank").select("rank", key)
 
 
-def restrict_keys(df: DataFrame, keys: DataFrame, key: str = "country", max_broadcast: int | None = None) -> DataFrame:
+def restrict_keys(df: DataFrame, keys: DataFrame, key: str = "country") -> DataFrame:
     """Rows of ``df`` whose key is in ``keys``, each row at most once; null keys match nothing.
 
-    A left semi join, so a key listed twice does not double rows. When the
-    caller knows that ``keys`` holds at most ``max_broadcast`` rows and that
-    bound is within the broadcast limit, the key set is broadcast; otherwise
-    the planner and adaptive execution choose from measured sizes.
+    A left semi join, so a key listed twice does not double rows. The planner
+    and adaptive execution choose how to join from measured sizes.
     """
     right = keys.select(key).where(F.col(key).isNotNull())
-    if max_broadcast is not None and max_broadcast <= BROADCAST_KEY_LIMIT:
-        right = F.broadcast(right)
     return df.join(right, on=key, how="left_semi")
 
 
@@ -239,14 +242,14 @@ def lines_of_first_keys(
     Keys are chosen after header lines and invalid lines are set aside, so
     header text, null keys and keys with only invalid lines take no slot. The
     choice needs one pass with a partial aggregate per key; the raw lines are
-    then restricted to the chosen keys (a broadcast of at most ``n`` keys) so
-    that only their lines are deduplicated, summed and filled.
+    then restricted to the chosen keys, so that only their lines are
+    deduplicated, summed and filled.
     """
     if n is None:
         return raw
     valid = line_days(raw, date_col, key_col).where(F.col("day").isNotNull())
     keys = first_keys(valid, n).select(F.col("country").alias(key_col))
-    return restrict_keys(raw, keys, key=key_col, max_broadcast=n)
+    return restrict_keys(raw, keys, key=key_col)
 
 
 def select_series(df: DataFrame, key_value, key: str = "country") -> DataFrame:

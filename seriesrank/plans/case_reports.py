@@ -100,13 +100,13 @@ def cast_case_texts(spark: SparkSession, folder: str) -> DataFrame:
 def validate_reports(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Classify every distinct line and set the rejected ones aside in a quarantine table.
 
-    The rejected lines (status other than ``ok``) are written to
-    ``quarantine_path``, by default a fresh folder in the shared checkpoint
+    The rejected lines (status other than ``ok``) are written whole, with
+    their status, to ``quarantine_path``, by default a fresh folder in the shared checkpoint
     folder; the returned classification is lazy.
     """
-    classified = prepare.validate_reports(raw_lines(spark, folder))
-    prepare.write_quarantine(classified, quarantine_path or fresh_folder(spark, "quarantine"))
-    return classified
+    raw = raw_lines(spark, folder)
+    prepare.write_quarantine(raw, quarantine_path or fresh_folder(spark, "quarantine"))
+    return prepare.validate_reports(raw)
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,15 +154,20 @@ def first_n_countries(spark: SparkSession, folder: str, n: int = DEFAULT_KEYS) -
     return prepare.first_keys(_report_days(spark, folder), n)
 
 
-def preprocess(spark: SparkSession, folder: str, n: int | None = DEFAULT_KEYS) -> DataFrame:
-    """Clean reports of the ``n`` smallest keys, chosen among keys with valid lines."""
+def preprocess(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    """Clean reports of all keys, or of the ``n`` smallest keys that have valid lines."""
     return prepare.clean_reports(prepare.lines_of_first_keys(raw_lines(spark, folder), n))
 
 
+def preprocess_first_ten(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reports of the ten smallest keys."""
+    return preprocess(spark, folder, DEFAULT_KEYS)
+
+
 def sort_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reports numbered in series order: key, then day."""
     ordered = position_in_order(clean(spark, folder), [F.col("country").asc(), F.col("day").asc()], name="seq")
-    return ordered.select("seq", "country", "day", "cases")
+    return ordered.select("seq", "country", "day", "cases").orderBy("seq")
 
 
 def format_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +385,9 @@ def frozen_buffer_top_ten(spark: SparkSession, folder: str) -> DataFrame:
 # Run summary
 
 
-def summary_json(spark: SparkSession, folder: str, summary_path: str | None = None, n: int = DEFAULT_KEYS) -> DataFrame:
+def summary_json(
+    spark: SparkSession, folder: str, summary_path: str | None = None, n: int | None = None
+) -> DataFrame:
     """Write the size of the preprocessed reports as JSON, then read it back.
 
     The summary goes to ``summary_path`` (by default a fresh folder in the
@@ -390,3 +397,8 @@ def summary_json(spark: SparkSession, folder: str, summary_path: str | None = No
     path = summary_path or fresh_folder(spark, "summary")
     write_summary(prepare.dataset_size(preprocess(spark, folder, n)), path, mode="overwrite")
     return read_summary(spark, path)
+
+
+def summary_json_first_ten(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary of the ten smallest keys."""
+    return summary_json(spark, folder, n=DEFAULT_KEYS)

@@ -20,19 +20,17 @@ SCORED_COLUMNS = ("day", "cases", "imputed", "mov_average", "perc_increase")
 def nation_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per nation name and calendar day, for orders that match a customer and a nation.
 
-    Orders and customers are joined by key (planned from measured sizes, a
-    shuffle join at scale). The nation table is the fixed list of nations,
-    so it is broadcast. Counting is a partial aggregate after the joins.
+    Orders are counted per customer and day before they meet the customers,
+    so a customer with very many orders joins with one row for each day.
     """
     orders = read_table(spark, folder, "orders").where(F.col("o_orderdate").isNotNull())
     customer = read_table(spark, folder, "customer")
     nation = read_table(spark, folder, "nation")
-    joined = orders.join(customer, orders.o_custkey == customer.c_custkey).join(
-        F.broadcast(nation), customer.c_nationkey == nation.n_nationkey
-    )
-    return joined.groupBy(F.col("n_name").alias("country"), F.to_date("o_orderdate").alias("day")).agg(
-        F.count(F.lit(1)).cast("double").alias("cases")
+    counts = orders.groupBy("o_custkey", F.to_date("o_orderdate").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    joined = counts.join(customer, counts.o_custkey == customer.c_custkey).join(
+        nation, customer.c_nationkey == nation.n_nationkey
     )
+    return joined.groupBy(F.col("n_name").alias("country"), "day").agg(F.sum("orders").cast("double").alias("cases"))
 
 
 def user_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -50,11 +49,16 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
+    """The table in ``folder``, empty if nothing was written there yet; any other failure is raised."""
+    if not _exists(spark, folder):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
@@ -73,8 +77,11 @@ def read_log(
 
     ``upto`` leaves out batches after that id (a micro-batch that is being
     rewritten must not read its own folder); ``snapshot_upto`` limits the
-    snapshot used and defaults to ``upto``. Empty before the first batch.
+    snapshot used and defaults to ``upto``. Empty before the first batch, for
+    which a reader without ``upto`` needs at least the table's folder.
     """
+    if upto is None and not _exists(spark, path):
+        raise FileNotFoundError(f"no stream table at {path}")
     log_schema = StructType([*schema.fields, StructField(BATCH_COL, LongType(), False)])
     batches = _read(spark, f"{_root(path)}/batches", log_schema)
     if upto is not None:
@@ -82,7 +89,7 @@ def read_log(
     snapshot = latest_snapshot(spark, path, upto if snapshot_upto is None else snapshot_upto)
     if snapshot is None:
         return batches
-    base = _read(spark, snapshot_folder(path, snapshot), schema).withColumn(BATCH_COL, F.lit(snapshot).cast("bigint"))
+    base = spark.read.schema(schema).parquet(snapshot_folder(path, snapshot)).withColumn(BATCH_COL, F.lit(snapshot).cast("bigint"))
     return base.unionByName(batches.where(F.col(BATCH_COL) > snapshot))
 
 
@@ -93,9 +100,15 @@ def read_current(
     keys: Sequence[str],
     upto: int | None = None,
     snapshot_upto: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The latest row of every key in the changelog at ``path``, with the columns of ``schema``."""
+    """The latest row of every key in the changelog at ``path``, with the columns of ``schema``.
+
+    ``only`` holds values of one or more keys; other rows are left out before grouping.
+    """
     log = read_log(spark, path, schema, upto, snapshot_upto)
+    if only is not None:
+        log = log.join(only, only.columns, "left_semi")
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("__latest"))
     return latest.select(*keys, *[F.col("__latest").getField(v).alias(v) for v in values])

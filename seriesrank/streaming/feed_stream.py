@@ -53,11 +53,11 @@ RANGE_SCHEMA = StructType(
 
 
 
-def feed_events(spark: SparkSession, source_folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_events(spark: SparkSession, source_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of events with a territory and a day; the long notes are not read."""
     events = (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(source_folder)
     )
     return events.select("event_id", "country", "report_day", "cases").where(
@@ -65,13 +65,13 @@ def feed_events(spark: SparkSession, source_folder: str, max_files_per_trigger:
     )
 
 
-def daily_report_updates(spark: SparkSession, source_folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def daily_report_updates(spark: SparkSession, source_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming daily sums: re-sent events dropped by ``event_id``, then summed per territory and day."""
     events = feed_events(spark, source_folder, max_files_per_trigger).dropDuplicates(["event_id"])
     return events.groupBy("country", F.col("report_day").alias("day")).agg(F.sum("cases").alias("cases"))
 
 
-def date_range_updates(spark: SparkSession, source_folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def date_range_updates(spark: SparkSession, source_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming first and last report day per territory; re-sent events cannot change them."""
     events = feed_events(spark, source_folder, max_files_per_trigger)
     return events.groupBy("country").agg(F.min("report_day").alias("first_day"), F.max("report_day").alias("last_day"))
@@ -96,7 +96,7 @@ def start_daily_reports(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the feed's daily reports table at ``table_path`` current."""
@@ -112,7 +112,7 @@ def start_date_ranges(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each territory's first and last report day at ``table_path`` current."""
@@ -128,7 +128,7 @@ def start_daily_rankings(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     fill: str = "share",
     k: int = 10,
     compact_every: int | None = DEFAULT_COMPACT_EVERY,

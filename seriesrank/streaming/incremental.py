@@ -68,7 +68,8 @@ def recompute_tails(
     written to the reports changelog at ``reports_path``.
     """
     touched = changed.groupBy(KEY).agg(F.min(DAY).alias("__d0"))
-    current_reports = read_current(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY], upto=batch_id)
+    keys = touched.select(KEY)
+    current_reports = read_current(spark, reports_path, DAILY_REPORT_SCHEMA, [KEY, DAY], upto=batch_id, only=keys)
     reports = current_reports.join(touched, KEY, "inner")
     before = reports.where(F.col(DAY) < F.col("__d0")).groupBy(KEY).agg(F.max(DAY).alias("__s"))
     starts = touched.join(before, KEY, "left").select(KEY, "__s")
@@ -80,7 +81,7 @@ def recompute_tails(
         .where(F.col("__s").isNull() | (F.col(DAY) > F.col("__s")))
         .select(KEY, DAY, "cases", "imputed", F.lit(None).cast("double").alias("__stored_average"), F.lit(False).alias("__context"))
     )
-    stored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY], upto=batch_id - 1).join(
+    stored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY], upto=batch_id - 1, only=keys).join(
         starts.where(F.col("__s").isNotNull()), KEY, "inner"
     )
     context = stored.where(
@@ -99,7 +100,7 @@ def recompute_tails(
 
 def rerank_days(spark: SparkSession, days: DataFrame, batch_id: int, scored_path: str, k: int = 10) -> DataFrame:
     """Ranked lists of the given days over every territory's score on them as of ``batch_id``."""
-    scored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY], upto=batch_id).join(days, DAY, "left_semi")
+    scored = read_current(spark, scored_path, SCORED_SCHEMA, [KEY, DAY], upto=batch_id, only=days.select(DAY))
     return ranked_list(top_k_per_day(scored, k, "perc_increase", KEY, DAY, DEFAULT_PRECISION), KEY, DAY)
 
 

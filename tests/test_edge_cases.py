@@ -194,12 +194,17 @@ def test_quarantine_holds_exactly_the_rejected_lines(spark, scratch):
         line("a.csv", 4, "01/03/2020", "n/a", None),
         line("a.csv", 2, "01/03/2020", "5", "Alba"),
     ]
-    classified = prepare.validate_reports(spark.createDataFrame(rows, LINE_SCHEMA))
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    classified = prepare.validate_reports(lines)
     path = os.path.join(scratch, "quarantine")
-    prepare.write_quarantine(classified, path)
+    prepare.write_quarantine(lines, path)
     kept = sorted((r["line_no"], r["status"], r["cases_ok"]) for r in spark.read.parquet(path).collect())
     assert kept == [(1, "header", False), (3, "bad_date", True), (4, "no_country", False)]
     assert classified.where("status = 'ok'").count() == 1
+    rejected = spark.read.parquet(path).where("line_no = 3").select(*lines.columns).collect()
+    assert [tuple(r) for r in rejected] == [rows[2]]
+    cleaned = [tuple(r) for r in prepare.clean_reports(prepare.usable_lines(lines)).collect()]
+    assert cleaned == [tuple(r) for r in prepare.clean_reports(lines).collect()] and len(cleaned) == 1
 
 
 def test_csv_write_and_read_round_trip_keeps_every_field(spark, scratch):

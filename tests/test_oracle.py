@@ -31,12 +31,12 @@ CASES = {
     "longest_gaps": (cr.longest_gaps, sql.LONGEST_GAPS),
     "fill_totals": (cr.fill_totals, sql.FILL_TOTALS),
     "clean_reports": (cr.clean_reports, sql.CLEAN_REPORTS),
-    "preprocess": (cr.preprocess, sql.PREPROCESS),
+    "preprocess": (cr.preprocess_first_ten, sql.PREPROCESS),
     "fill_missing_days": (cr.fill_missing_days, sql.FILL_MISSING_DAYS),
     "series_statistics": (cr.series_statistics, sql.SERIES_STATISTICS),
     "reporting_interval": (cr.reporting_interval, sql.REPORTING_INTERVAL),
     "daily_top_ten": (cr.daily_top_ten, sql.DAILY_TOP_TEN),
-    "summary_json": (cr.summary_json, sql.SUMMARY_JSON),
+    "summary_json": (cr.summary_json_first_ten, sql.SUMMARY_JSON),
     "nation_daily_top_ten": (st.nation_daily_top_ten, st_sql.NATION_DAILY_TOP_TEN),
     "user_daily_top_ten": (st.user_daily_top_ten, st_sql.USER_DAILY_TOP_TEN),
     "restrict_countries": (cr.restrict_countries, sql.RESTRICT_COUNTRIES),

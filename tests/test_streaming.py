@@ -79,7 +79,9 @@ def test_feed_streams_drop_resent_events_and_accept_late_ones(spark, scratch):
     assert ranges == [("Alba", D(2020, 3, 1), D(2020, 3, 3)), ("Borea", D(2020, 3, 2), D(2020, 3, 3))]
 
     tables = os.path.join(scratch, "tables")
-    feed_stream.start_daily_rankings(spark, src, tables, os.path.join(scratch, "ck3")).awaitTermination()
+    feed_stream.start_daily_rankings(
+        spark, src, tables, os.path.join(scratch, "ck3"), max_files_per_trigger=1
+    ).awaitTermination()
     published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
     daily_df = spark.createDataFrame(daily, "country string, day date, cases double")
     assert published == sorted(tuple(r) for r in leaders.daily_leaders(daily_df).collect())
@@ -118,7 +120,7 @@ def test_incremental_rankings_equal_a_full_recompute_after_every_batch(spark, sc
     for rows in files:
         deliver(spark, rows, FEED_SCHEMA, src)
         delivered.extend(rows)
-        feed_stream.start_daily_rankings(spark, src, tables, ck, compact_every=2).awaitTermination()
+        feed_stream.start_daily_rankings(spark, src, tables, ck, compact_every=2, max_files_per_trigger=1).awaitTermination()
         events = {r[0]: r for r in delivered}.values()
         sums = {}
         for _, _, name, day, cases, _ in events:
