@@ -3,8 +3,9 @@
 A byte-level BPE first splits a text by a fixed pattern and then merges bytes
 within each part. No part runs from a visible character into a space, so a text
 may be cut before its spaces. Most of these pieces are common words, whose ids
-each worker process remembers, up to fixed numbers of pieces and parts. Texts
-with runs of white space that the pattern joins are split by the pattern alone.
+each worker process remembers, up to a fixed number. A part that begins with a
+space is the piece after that space, so both share one entry. Texts with runs
+of white space that the pattern joins are split by the pattern alone.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 from seriesrank.llm import texts as tx
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_PIECES = 400_000
-KEPT_PARTS = 600_000
+KEPT_PIECES = 600_000
+KEPT_PARTS = 50_000
 
 # The split pattern of byte-level BPE vocabularies.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -49,13 +50,18 @@ class Encoder:
         self._pieces: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
+    def _merged(self, part: str) -> bytes:
+        letters = part.encode().decode("latin-1").translate(_LETTERS)
+        return np.array([token.id for token in self._merge(letters)], self.kind).tobytes()
+
     def _part(self, part: str) -> bytes:
-        ids = self._parts.get(part)
+        spaced = part[0] == " " and len(part) > 1
+        kept, key, limit = (self._pieces, part[1:], KEPT_PIECES) if spaced else (self._parts, part, KEPT_PARTS)
+        ids = kept.get(key)
         if ids is None:
-            letters = part.encode().decode("latin-1").translate(_LETTERS)
-            ids = np.array([token.id for token in self._merge(letters)], self.kind).tobytes()
-            if len(self._parts) < KEPT_PARTS:
-                self._parts[part] = ids
+            ids = self._merged(part)
+            if len(kept) < limit:
+                kept[key] = ids
         return ids
 
     def _split(self, text: str) -> bytes:
