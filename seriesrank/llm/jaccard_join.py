@@ -38,7 +38,7 @@ TOLERANCE = 1e-5
 HASHES = 64
 BAND = 4
 STEP = 16
-BLOCK = 2000
+BLOCK = 1000
 
 _FACTORS = tx.mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
