@@ -82,12 +82,13 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of written files; ``start`` counts the tokens of all documents before.
 
     Only the chosen columns are read: without ``ids``, a small part of the files.
+    The offsets that are broadcast hold one row for each written partition, however many documents there are.
     """
     files = spark.read.parquet(folder)
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    return files.join(parts, "part").select(
+    return files.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("first_token")).alias("start"), "n_tokens", "ids"
     )
 
