@@ -100,7 +100,7 @@ def _searcher(tables):
             columns = [
                 batch.column("doc_id"), batch.column("text"), pa.array(counts, pa.int64()),
                 pa.array(spans, pa.list_(pa.int32())), pa.array([sorted(set(x)) for x in found], pa.list_(pa.string())),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "spans", "items"])
 
     return search
@@ -120,7 +120,7 @@ def _summary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column("doc_id"), batch.column("n_words"), pa.array(hits, pa.int64()),
             pa.array([len(x) for x in batch.column("items").to_pylist()], pa.int64()), pa.array(digests),
             pa.array([h > 0 for h in hits]), batch.column("items"),
-        ]
+        ]
         names = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "items"]
         yield pa.RecordBatch.from_arrays(columns, names)
 

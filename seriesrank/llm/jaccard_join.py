@@ -144,7 +144,7 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column("doc_id"), batch.column("digest"), *(pa.array(x.view(np.int64)) for x in sums),
             pa.array([next(low).tobytes() if x else None for x in filled], pa.binary()),
             pa.ListArray.from_arrays(pa.array(per_text), pa.array(bands.view(np.int64))),
-        ]
+        ]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "sum_1", "sum_2", "hashes", "bands"])
 
 

@@ -60,7 +60,7 @@ FREEDOM = {
     "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "bsl": 1.0, "cc0": 1.0, "public-domain": 1.0,
     "unlicense": 1.0, "zlib": 1.0, "cc-by": 0.9, "mpl": 0.6, "epl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5,
     "gpl": 0.3, "agpl": 0.2, "cc-by-nc": 0.1, "cc-by-nd": 0.1, "all-rights-reserved": 0.0,
-}
+}
 UNKNOWN = 0.5
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -135,7 +135,7 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> dict:
     out = {
         "n_words": len(words), "n_base": len(base), "first_word": None, "last_word": None,
         "base_labels": ",".join(sorted({x[2] for x in base})), "labels": "", "score": 0.0, "expressions": [],
-    }
+    }
     if not places:
         return out
     if base:

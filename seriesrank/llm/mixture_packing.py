@@ -51,7 +51,7 @@ def _encoder(path: str, end_id: int):
             columns = [
                 batch.column("doc_id"), batch.column("source"), pa.array(sizes, pa.int64()),
                 pa.array(places, pa.int64()), pa.array(encoded, pa.binary()),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "n_tokens", "place", "ids"])
 
     return encode
@@ -111,7 +111,7 @@ def _packer(path: str, room: int):
         columns = [
             taken.column("doc_id"), taken.column("source"), pa.array(start), pa.array(length), taken.column("n_tokens"),
             pa.array(sequence + column["first_sequence"][0]), pa.array(offset), pa.array(cut, pa.binary()),
-        ]
+        ]
         return pa.table(columns, [x.split()[0] for x in _PIECES.split(", ")])
 
     return pack

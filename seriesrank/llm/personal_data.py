@@ -188,7 +188,7 @@ def _field_spans(field: crf.Field, data: np.ndarray, offsets: np.ndarray) -> Ite
         yield (
             int(text), int(characters[words.starts[i]] - base), int(labels[i] - 1) // 2,
             int(characters[words.ends[last]] - base),
-        )
+        )
 
 
 def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
