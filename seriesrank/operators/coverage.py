@@ -12,7 +12,7 @@ the one-row table is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INTERVAL_MODES = ("common", "span")
@@ -74,15 +74,36 @@ def reporting_keys(ranges: DataFrame, key: str = "country") -> DataFrame:
     return ranges.select(F.explode(F.sequence("first_day", "last_day")).alias("day"), key)
 
 
-def daily_active_keys(reports: DataFrame, ranges: DataFrame, key: str = "country", day: str = "day") -> DataFrame:
+def daily_active_keys(reports: DataFrame, ranges: DataFrame, day: str = "day") -> DataFrame:
     """Per day: ``active`` keys (day in their range) and ``reporting`` keys (a report on the day).
 
     ``reports`` has one row per key and day, as the clean reports do.
 
-    Both counts are partial aggregates by day, so each task sends one row per
-    day it saw. Days covered by no range are absent.
+    A range adds one key on its first day and takes it away after its last, so
+    each key gives two rows however long its range is. The window that adds
+    these changes up sees one row per day on which the number changes. Days
+    covered by no range are absent.
     """
-    active = reporting_keys(ranges, key).groupBy("day").agg(F.count(F.lit(1)).alias("active"))
+    changes = ranges.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("first_day").alias("from_day"), F.lit(1).alias("change")),
+                F.struct(F.date_add("last_day", 1).alias("from_day"), F.lit(-1).alias("change")),
+            )
+        )
+    )
+    in_order = Window.partitionBy(F.lit(0)).orderBy("from_day")
+    active = (
+        changes.groupBy("from_day")
+        .agg(F.sum("change").alias("change"))
+        .select(
+            "from_day",
+            F.date_sub(F.lead("from_day").over(in_order), 1).alias("to_day"),
+            F.sum("change").over(in_order).alias("active"),
+        )
+        .where(F.col("active") > 0)
+        .select(F.explode(F.sequence("from_day", "to_day")).alias("day"), "active")
+    )
     reporting = reports.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("reporting"))
     return active.join(reporting, on="day", how="left").select(
         "day", "active", F.coalesce("reporting", F.lit(0)).cast("bigint").alias("reporting")
