@@ -1,6 +1,7 @@
 """A small network that predicts a word from the words on both sides, in numpy.
 
-Words are hashed to ``WORDS`` numbers. Each of the four neighbours adds a vector
+Words are hashed to ``WORDS`` numbers, and it is the number that is predicted;
+which of its words it is, the caller tells from their counts. Each of the four neighbours adds a vector
 of its own table; the sum, squashed, predicts the word's class and then the word
 within its class, so a prediction costs two short normalisations, not a long one.
 """

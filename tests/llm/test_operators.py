@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,6 +24,7 @@ from seriesrank.llm import (
     token_files,
 )
 from seriesrank.llm.token_ids import Encoder, default_tokenizer
+from seriesrank.llm.word_network import WORDS
 from tests.llm.conftest import PASSAGE, sentence
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -240,3 +242,21 @@ def test_the_language_model_prefers_known_word_order_in_held_out_texts(spark):
         for x in (rows[:20], mixed)
     )
     assert all(good[i] > bad[i] for i in good)
+
+
+@pytest.mark.parametrize("common_share", [1e-6, 1])
+def test_every_word_has_its_own_probability(spark, monkeypatch, common_share):
+    # Made-up text; the unknown and the seldom word share their number in the network with "boat".
+    def key(word):
+        return int(pseudo_likelihood.word_neighbours(pa.array([word]))[0].keys[0])
+
+    shared = (w for w in map("q{}x".format, range(100_000)) if (key(w) - key("boat")) % WORDS == 0)
+    seldom, unknown = next(shared), next(shared)
+    schema = "doc_id bigint, text string"
+    corpus = [(i, "the old boat is here") for i in range(90)] + [(i, f"the old {seldom} is here") for i in range(9)]
+    monkeypatch.setattr(pseudo_likelihood, "COMMON_SHARE", common_share)
+    model = pseudo_likelihood.train_network(spark.createDataFrame(corpus, schema))
+    texts = [(i, f"the old {w} is here") for i, w in enumerate(["boat", seldom, unknown])]
+    rows = pseudo_likelihood.score_documents(spark.createDataFrame(texts, schema), model).orderBy("doc_id").collect()
+    scores = np.array([r.log_probability for r in rows])
+    assert np.exp(scores - scores[2]) == pytest.approx([90, 9, 1])
