@@ -1,9 +1,9 @@
 """Score documents by a masked language model: every word is predicted from both sides.
 
 The network is trained on all documents. Each task starts from the same
-weights, masks one word in ``MASKED_EVERY`` of its texts and learns to predict
-them; then the tasks' weights are averaged by the words they learned from, one
-weight at a time, so nothing but the averages reaches the driver.
+weights, masks every word of its texts once and learns to predict it; then the
+tasks' weights are averaged by the words they learned from, one weight at a
+time, so nothing but the averages reaches the driver.
 
 The network predicts a word's number, which several words share. A word's part
 of its number's probability is its part of that number's occurrences in all
@@ -33,7 +33,6 @@ from seriesrank.llm import texts as tx
 from seriesrank.llm.word_network import NEIGHBOURS, WORDS, WordNetwork
 from seriesrank.sources.scratch import fresh_folder
 
-MASKED_EVERY = 8
 BATCH_WORDS = 2048
 COUNTED_WORDS = 1 << 20
 COMMON_SHARE = 1e-6
@@ -64,8 +63,7 @@ def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     network, learned = WordNetwork(), 0
     for batch in tx.text_slices(batches):
         _, words, near = word_neighbours(batch.column("text"))
-        masked = np.arange(learned % MASKED_EVERY, words.size, MASKED_EVERY)
-        masked = np.random.default_rng(masked.size).permutation(masked)
+        masked = np.random.default_rng(words.size).permutation(words.size)
         for at in range(0, masked.size, BATCH_WORDS):
             some = masked[at : at + BATCH_WORDS]
             network.learn(near[:, some], words[some])

@@ -42,6 +42,7 @@ class WordNetwork:
         parts = np.split(self.flat, np.cumsum(sizes)[:-1])
         self.weights = {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts, strict=True)}
         self.squares = np.full(self.flat.size, 1e-2, np.float32)
+        self._slope: WordNetwork | None = None
 
     def _hidden(self, near: np.ndarray) -> np.ndarray:
         total = self.weights["bias"] + self.weights["tables"][0][near[0]]
@@ -71,7 +72,10 @@ class WordNetwork:
         order = np.argsort(words, kind="stable")
         near, words = near[:, order], words[order]
         hidden, groups, rows = self._hidden(near), words // MEMBERS, np.arange(words.size)
-        slope = WordNetwork(np.zeros(self.flat.size))
+        if self._slope is None:
+            self._slope, self._room = WordNetwork(np.zeros(self.flat.size)), np.empty_like(self.flat)
+        slope = self._slope
+        slope.flat.fill(0)
         s = slope.weights
         error = np.exp(_log_shares(hidden @ w["classes"] + w["class_bias"]))
         error[rows, groups] -= 1
@@ -88,8 +92,13 @@ class WordNetwork:
             back[own] += error @ w["members"][group].T
         back *= 1 - hidden**2
         s["bias"] += back.sum(axis=0)
+        # Adding single numbers is several times faster than adding rows.
         for table, at in zip(s["tables"], near, strict=True):
-            np.add.at(table, at, back)
-        step = slope.flat / words.size
-        self.squares += step**2
-        self.flat -= RATE * step / np.sqrt(self.squares)
+            np.add.at(table.reshape(-1), (at[:, None] * WIDTH + np.arange(WIDTH)).ravel(), back.ravel())
+        # In place, as fresh arrays of this size cost more than the arithmetic.
+        step, room = slope.flat, self._room
+        step /= words.size
+        self.squares += np.square(step, out=room)
+        step *= RATE
+        step /= np.sqrt(self.squares, out=room)
+        self.flat -= step

@@ -260,3 +260,11 @@ def test_every_word_has_its_own_probability(spark, monkeypatch, common_share):
     rows = pseudo_likelihood.score_documents(spark.createDataFrame(texts, schema), model).orderBy("doc_id").collect()
     scores = np.array([r.log_probability for r in rows])
     assert np.exp(scores - scores[2]) == pytest.approx([90, 9, 1])
+
+
+def test_the_language_model_learns_from_every_word(monkeypatch):
+    learned = []
+    monkeypatch.setattr(pseudo_likelihood.WordNetwork, "learn", lambda _, near, words: learned.extend(words.tolist()))
+    texts = pa.array([sentence(random.Random(8), 5000), None, "one", "two words"])
+    list(pseudo_likelihood._learn([pa.RecordBatch.from_arrays([texts], ["text"])]))
+    assert sorted(learned) == sorted(pseudo_likelihood.word_neighbours(texts)[1].tolist())
