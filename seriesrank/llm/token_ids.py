@@ -5,7 +5,8 @@ within each part. No part runs from a visible character into a space, so a text
 may be cut before its spaces. Most of these pieces are common words, whose ids
 each worker process remembers, up to a fixed number. A part that begins with a
 space is the piece after that space, so both share one entry. Texts with runs
-of white space that the pattern joins are split by the pattern alone.
+of white space that the pattern joins are split by the pattern alone. Texts that
+hold an added token, such as an end marker, are left to the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -41,12 +42,15 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian ids of type ``kind``; names of special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian ids of type ``kind``, as the tokenizer does without adding special tokens."""
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self._find_added = re.compile("|".join(added) or r"(?!)").search
         self._pieces: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -75,6 +79,8 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
+        if self._find_added(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if _JOINED_SPACES.search(text):
             return self._split(text)
         head, *rest = text.split(" ")

@@ -160,13 +160,17 @@ def test_the_greedy_search_finds_the_smallest_capacity(spark):
 
 def test_encoding_equals_the_tokenizer_on_odd_white_space():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     encoder, rng = Encoder(default_tokenizer()), random.Random(2)
     pieces = [" ", "  ", "\n", " \n", "\t", " ", " ", "it's", "über", "x,y", "12.5", "漢字", "<|endoftext|>", "🙂"]
     for text in ["", *("".join(rng.choices(pieces, k=12)) for _ in range(500))]:
         assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_an_added_token_in_a_text_is_one_id():
+    encoder = Encoder(default_tokenizer())
+    assert np.frombuffer(encoder.encode("one<|endoftext|>two"), encoder.kind).tolist() == [505, 50256, 11545]
+
+
 def test_token_files_round_trip(spark, docs, texts, scratch):
     token_files.write_token_files(docs, f"{scratch}/tokens", default_tokenizer())
     tokenizer = Tokenizer.from_file(default_tokenizer())
