@@ -1,16 +1,16 @@
-"""Remove passages that an earlier document already has, with a logarithmic family of suffix arrays.
+"""Remove passages that an earlier document already has, with a logarithmic family of key arrays.
 
 A byte is removed where it lies in a string of ``LENGTH`` bytes that also
 starts in a document with a smaller id. Every start of such a string is a
-suffix; suffixes are ordered by the 64-bit key of their first ``LENGTH`` bytes,
-since only equality counts.
+suffix. Suffixes are known by the 64-bit key of their first ``LENGTH`` bytes
+alone; the bytes themselves are not compared.
 
 Suffixes are dealt out by the smallest hash among the short grams of their
 first ``LENGTH`` bytes, so equal strings always meet, and a run of neighbouring
 suffixes travels as one piece of text. Each task takes its suffixes in document
-order, batch by batch: a batch gets a suffix array, which is merge-scanned
-against the arrays of earlier batches; then it joins them, and arrays of like
-size are merged, so that there are few and each suffix is merged few times.
+order, batch by batch: a batch's sorted keys are looked up in the arrays of
+earlier batches; then they join them, and arrays of like size are merged, so
+that there are few and each key is merged few times.
 
 Runs that repeat within one slice of text are settled before the shuffle, so a
 copied text or passage does not fill the task that owns its strings.
