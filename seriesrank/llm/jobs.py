@@ -16,6 +16,7 @@ from seriesrank.llm import (
     pseudo_likelihood,
     repeated_passages,
     token_files,
+    toxicity,
 )
 from seriesrank.llm.token_ids import default_tokenizer
 from seriesrank.sources.scratch import fresh_folder
@@ -95,3 +96,11 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is to a masked language model trained on all of them."""
     return pseudo_likelihood.score_documents(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels, chosen by their ids, is held out for measuring."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    scored = toxicity.score_documents(docs, read_table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
