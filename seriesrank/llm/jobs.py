@@ -13,6 +13,7 @@ from seriesrank.llm import (
     minimax_shards,
     mixture_packing,
     personal_data,
+    phrases,
     pseudo_likelihood,
     repeated_passages,
     token_files,
@@ -104,3 +105,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
     scored = toxicity.score_documents(docs, read_table(spark, folder, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
