@@ -32,8 +32,8 @@ from seriesrank.sources.scratch import fresh_folder
 FEWEST = 10
 TOP = 2000
 COVERED_PERCENT = 50
-GROUP_WORDS = 2_000_000
-SLICE_BYTES = 4 << 20
+GROUP_WORDS = 500_000
+SLICE_BYTES = 2 << 20
 NO_LANGUAGE = "und"
 
 _BUCKET_BITS = 20
