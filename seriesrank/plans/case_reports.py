@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seriesrank.functions.dates import format_day, parse_day
 from seriesrank.functions.numbers import parse_number
-from seriesrank.operators import coverage, gaps, prepare, ranking, trend
+from seriesrank.operators import bulletins, coverage, gaps, outlook, prepare, ranking, repair, shifts, trend
 from seriesrank.operators.ordering import position_in_order
 from seriesrank.plans import leaders
 from seriesrank.sources.preview import preview
@@ -402,3 +402,43 @@ def summary_json(
 def summary_json_first_ten(spark: SparkSession, folder: str) -> DataFrame:
     """The summary of the ten smallest keys."""
     return summary_json(spark, folder, n=DEFAULT_KEYS)
+
+
+# Bulletins, repairs and outlooks
+
+
+def incidence_14_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases of the last 14 days per 100,000 inhabitants for every territory and report day."""
+    found = bulletins.incidence(clean(spark, folder), bulletins.populations(raw_lines(spark, folder)))
+    return found.select("country", "day", F.col("cases_in_window").alias("cases_14_days"), "population", "incidence")
+
+
+def weekly_situation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cases and deaths of every continent and the world."""
+    return bulletins.weekly_bulletin(raw_lines(spark, folder))
+
+
+def repair_report_dates(spark: SparkSession, folder: str, repaired_path: str | None = None) -> DataFrame:
+    """Lines whose date text is wrong or unreadable, with the day that their other fields name.
+
+    The repaired lines are written whole to ``repaired_path``, by default a
+    fresh folder in the shared checkpoint folder, where cleaning can read them.
+    """
+    lines = repair.lines_with_other_dates(raw_lines(spark, folder))
+    repair.write_repaired_lines(lines, repaired_path or fresh_folder(spark, "repaired-lines"))
+    return lines.select("source_file", "line_no", "country", F.col("date_rep").alias("date_text"), "text_day", "day")
+
+
+def suggest_watchlist_names(spark: SparkSession, folder: str) -> DataFrame:
+    """For every watched name that no territory has, the reporting territory most likely meant."""
+    return repair.nearest_names(unmatched_watchlist(spark, folder), distinct_countries(spark, folder))
+
+
+def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of every territory's coming week, beside the same forecast for all past weeks."""
+    return outlook.forecast_weeks(clean(spark, folder)).select("country", "week", "previous_cases", "forecast", "actual_cases")
+
+
+def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which each territory's reported level shifts."""
+    return shifts.level_shifts(clean(spark, folder))

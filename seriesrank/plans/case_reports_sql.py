@@ -439,3 +439,54 @@ def scored_over(clean_cte: str) -> str:
 def clean_cte_body() -> str:
     """The clean reports of ``case_reports`` as a query, for use inside another CTE."""
     return _with(_CLEAN) + "SELECT country, day, cases FROM clean"
+
+INCIDENCE_14_DAY = (
+    _with(_CLEAN)
+    + r"""
+, people AS (
+  SELECT typed.country, max(CASE WHEN regexp_full_match(pop_data, '[0-9]+(\.[0-9]+)?') AND CAST(pop_data AS DOUBLE) > 0
+                                 THEN CAST(pop_data AS DOUBLE) END) AS population
+  FROM case_reports JOIN (SELECT DISTINCT country FROM clean) typed ON typed.country = case_reports.country
+  WHERE regexp_full_match(date_rep, '[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND coalesce(try_strptime(date_rep, '%d/%m/%Y'), try_strptime(date_rep, '%Y-%m-%d')) IS NOT NULL
+  GROUP BY 1),
+summed AS (
+  SELECT a.country, a.day, (SELECT sum(b.cases) FROM clean b
+                            WHERE b.country = a.country AND b.day > a.day - 14 AND b.day <= a.day) AS cases_14_days
+  FROM clean a)
+SELECT country, day, cases_14_days, population, 100000 * cases_14_days / population AS incidence
+FROM summed LEFT JOIN people USING (country)"""
+)
+
+WEEKLY_SITUATION_REPORT = r"""
+WITH lines AS (
+  SELECT continent, country,
+    CAST(date_trunc('week', CASE
+      WHEN regexp_full_match(date_rep, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(date_rep, '%d/%m/%Y')
+      WHEN regexp_full_match(date_rep, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date_rep, '%Y-%m-%d')
+    END) AS DATE) AS week,
+    CASE WHEN regexp_full_match(cases, '-?[0-9]+(\.[0-9]+)?') THEN CAST(cases AS DOUBLE) END AS cases,
+    CASE WHEN regexp_full_match(deaths, '-?[0-9]+(\.[0-9]+)?') THEN CAST(deaths AS DOUBLE) END AS deaths
+  FROM (SELECT DISTINCT * FROM case_reports)
+  WHERE date_rep IS DISTINCT FROM 'dateRep' AND country IS NOT NULL),
+areas AS (
+  SELECT week, 'continent' AS level, continent AS area, sum(cases) AS cases, sum(deaths) AS deaths,
+         count(DISTINCT country) AS territories
+  FROM lines WHERE week IS NOT NULL AND continent IS NOT NULL GROUP BY week, continent
+  UNION ALL
+  SELECT week, 'world', 'world', sum(cases), sum(deaths), count(DISTINCT country)
+  FROM lines WHERE week IS NOT NULL GROUP BY week)
+SELECT a.week, a.level, a.area, a.cases, a.deaths, a.territories, b.cases AS previous_cases
+FROM areas a LEFT JOIN areas b ON b.level = a.level AND b.area = a.area AND b.week = a.week - 7"""
+
+REPAIR_REPORT_DATES = r"""
+WITH readings AS (
+  SELECT source_file, line_no, country, date_rep AS date_text,
+    CAST(CASE
+      WHEN regexp_full_match(date_rep, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(date_rep, '%d/%m/%Y')
+      WHEN regexp_full_match(date_rep, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date_rep, '%Y-%m-%d')
+    END AS DATE) AS text_day,
+    CAST(CASE WHEN regexp_full_match(rep_day || '/' || rep_month || '/' || rep_year, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+      THEN try_strptime(rep_day || '/' || rep_month || '/' || rep_year, '%d/%m/%Y') END AS DATE) AS day
+  FROM (SELECT DISTINCT * FROM case_reports))
+SELECT * FROM readings WHERE day IS NOT NULL AND text_day IS DISTINCT FROM day"""

@@ -6,6 +6,8 @@ import pytest
 
 from seriesrank.plans import case_reports as cr
 from seriesrank.plans import case_reports_sql as sql
+from seriesrank.plans import feed_reports as fr
+from seriesrank.plans import feed_reports_sql as fr_sql
 from seriesrank.plans import shared_tables as st
 from seriesrank.plans import shared_tables_sql as st_sql
 from tests.support import assert_same_rows, duck_rows, table_dir
@@ -69,6 +71,10 @@ CASES = {
     "daily_rank_all": (cr.daily_rank_all, sql.DAILY_RANK_ALL),
     "top_ten_days_per_key": (cr.top_ten_days_per_key, sql.TOP_TEN_DAYS_PER_KEY),
     "daily_top_ten_zero": (cr.daily_top_ten_zero, sql.DAILY_TOP_TEN_ZERO),
+    "incidence_14_day": (cr.incidence_14_day, sql.INCIDENCE_14_DAY),
+    "weekly_situation_report": (cr.weekly_situation_report, sql.WEEKLY_SITUATION_REPORT),
+    "repair_report_dates": (cr.repair_report_dates, sql.REPAIR_REPORT_DATES),
+    "reconcile_sources": (fr.reconcile_sources, fr_sql.RECONCILE_SOURCES),
 }
 
 
