@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from seriesrank.operators import feed, outlook
+from seriesrank.operators.ranking import ranking_order
+from seriesrank.operators.trend import series_statistics
 from seriesrank.plans import case_reports
+from seriesrank.sources.scratch import fresh_folder
 from seriesrank.sources.tables import read_table
 
 
@@ -18,3 +22,61 @@ def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
 def nowcast_recent_days(spark: SparkSession, folder: str) -> DataFrame:
     """Final counts of recent days estimated while late reports are missing."""
     return outlook.nowcast_days(feed.distinct_events(read_table(spark, folder, "case_feed")))
+
+
+def first_publication(received_at: str = "received_at") -> Column:
+    """The first day of the month (UTC) after an event came in."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(received_at) / 86_400_000_000).cast("int"))
+    return F.add_months(F.trunc(day, "month"), 1)
+
+
+def monthly_rankings(events: DataFrame, k: int = 10) -> DataFrame:
+    """The daily top ``k`` as known at the start of every month (UTC): ``published, day, top_ten``.
+
+    ``events`` holds each event once. The first publication follows the first
+    event, the last one the last event. Every count is summed by territory, day and month of
+    arrival before it is repeated for the publications that know it. All publications are
+    then filled, scored and ranked side by side, each over its own common interval.
+    """
+    arrived = events.groupBy("country", F.col("report_day").alias("day"), first_publication().alias("known_from")).agg(
+        F.sum("cases").alias("cases")
+    )
+    last = events.select(F.max(first_publication())).scalar()
+    known = (
+        arrived.withColumn("published", F.explode(F.sequence("known_from", last, F.expr("interval 1 month"))))
+        .groupBy(F.struct("published", "country").alias("series"), "day")
+        .agg(F.sum("cases").alias("cases"))
+    )
+    scored = series_statistics(known, key="series").select("series.published", "series.country", "day", "perc_increase")
+    ranges = known.groupBy("series").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    common = ranges.groupBy("series.published").agg(F.max("first_day").alias("start"), F.min("last_day").alias("end"))
+    best = Window.partitionBy("published", "day").orderBy(*ranking_order("perc_increase", "country"))
+    ranked = (
+        scored.join(common, "published")
+        .where("day >= start and day < end")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+    )
+    listed = F.array_sort(F.collect_list(F.struct("rank", "country")))
+    return ranked.groupBy("published", "day").agg(F.transform(listed, lambda entry: entry["country"]).alias("top_ten"))
+
+
+def compare_publications(rankings: DataFrame, last: DataFrame) -> DataFrame:
+    """What each publication changes in the one a month earlier, up to the month in the one-row table ``last``."""
+    before = rankings.select(F.add_months("published", 1).alias("published"), "day", F.col("top_ten").alias("before"))
+    both = rankings.join(before, ["published", "day"], "full_outer").where(F.col("published") <= last.scalar())
+    status = F.when(F.col("before").isNull(), "new").when(F.col("top_ten").isNull(), "withdrawn").otherwise("changed")
+    return both.where("not (top_ten <=> before)").select("published", "day", status.alias("status"), "top_ten")
+
+
+def ranking_revisions(spark: SparkSession, folder: str, rankings_path: str | None = None) -> DataFrame:
+    """How each monthly publication of the feed's rankings revises the one before.
+
+    The full rankings of every publication are stored at ``rankings_path``, by
+    default a fresh folder in the shared checkpoint folder, one partition each.
+    """
+    path = rankings_path or fresh_folder(spark, "monthly-rankings")
+    events = feed.distinct_events(read_table(spark, folder, "case_feed"))
+    monthly_rankings(events).write.partitionBy("published").parquet(path)
+    last = events.select(F.max(first_publication()))
+    return compare_publications(spark.read.schema("day date, top_ten array<string>, published date").parquet(path), last)

@@ -9,8 +9,7 @@ Three continuous jobs:
 
 * daily reports: one summed row per territory and day;
 * date ranges: each territory's first and last report day;
-* daily rankings: the daily top ten, revised after every micro-batch for
-  the territories and days the batch changes.
+* daily rankings: the daily top ten, published anew after every micro-batch.
 """
 
 from __future__ import annotations
@@ -28,9 +27,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from seriesrank.streaming import incremental
-from seriesrank.streaming.changelog import changelog_writer, read_current
-from seriesrank.streaming.reports_stream import DAILY_REPORT_SCHEMA
+from seriesrank.plans.leaders import daily_leaders
+from seriesrank.streaming.updates import BATCH, latest_rows, updates_writer, write_batch
 
 FEED_SCHEMA = StructType(
     [
@@ -43,15 +41,6 @@ FEED_SCHEMA = StructType(
     ]
 )
 
-RANGE_SCHEMA = StructType(
-    [
-        StructField("country", StringType(), True),
-        StructField("first_day", DateType(), True),
-        StructField("last_day", DateType(), True),
-    ]
-)
-
-
 
 def feed_events(spark: SparkSession, source_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of events with a territory and a day; the long notes are not read."""
@@ -77,9 +66,6 @@ def date_range_updates(spark: SparkSession, source_folder: str, max_files_per_tr
     return events.groupBy("country").agg(F.min("report_day").alias("first_day"), F.max("report_day").alias("last_day"))
 
 
-DEFAULT_COMPACT_EVERY = 20
-
-
 def _start(updates: DataFrame, sink, checkpoint_path: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_path)
     if available_now:
@@ -97,12 +83,10 @@ def start_daily_reports(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the feed's daily reports table at ``table_path`` current."""
     updates = daily_report_updates(spark, source_folder, max_files_per_trigger)
-    sink = changelog_writer(table_path, DAILY_REPORT_SCHEMA, ["country", "day"], compact_every)
-    return _start(updates, sink, checkpoint_path, available_now, processing_time)
+    return _start(updates, updates_writer(table_path), checkpoint_path, available_now, processing_time)
 
 
 def start_date_ranges(
@@ -113,12 +97,10 @@ def start_date_ranges(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each territory's first and last report day at ``table_path`` current."""
     updates = date_range_updates(spark, source_folder, max_files_per_trigger)
-    sink = changelog_writer(table_path, RANGE_SCHEMA, ["country"], compact_every)
-    return _start(updates, sink, checkpoint_path, available_now, processing_time)
+    return _start(updates, updates_writer(table_path), checkpoint_path, available_now, processing_time)
 
 
 def start_daily_rankings(
@@ -131,42 +113,34 @@ def start_daily_rankings(
     max_files_per_trigger: int | None = None,
     fill: str = "share",
     k: int = 10,
-    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep the daily reports, scored series and daily top ten under ``table_folder`` current.
+    """Keep the daily reports current under ``table_folder`` and publish the daily top ten after every micro-batch.
 
-    A late event changes its day's sum and so the fill, averages and scores
-    of that territory from its previous report on; each micro-batch
-    recomputes only those tails and ranks again only the days whose scores
-    changed (see ``streaming.incremental``). The tables are ``reports``,
-    ``scored`` and ``rankings`` changelogs inside ``table_folder``.
+    A late event can change the ranking of many days and the period that all
+    territories report in, so each publication ranks the daily reports anew. They hold one row for each territory
+    and day, however many events came in. Earlier publications stay readable by their ``batch_id``.
     """
-    folders = ranking_tables(table_folder)
+    base = table_folder.rstrip("/")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        incremental.apply_batch(
-            spark, batch, batch_id, folders["reports"], folders["scored"], folders["rankings"], fill, k, compact_every
-        )
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, f"{base}/reports", batch_id)
+        reports = current_daily_reports(spark, f"{base}/reports")
+        write_batch(daily_leaders(reports, k, fill=fill), f"{base}/rankings", batch_id)
 
     updates = daily_report_updates(spark, source_folder, max_files_per_trigger)
     return _start(updates, publish, checkpoint_path, available_now, processing_time)
 
 
-def ranking_tables(table_folder: str) -> dict[str, str]:
-    """The changelog folders kept by the ranking stream."""
-    base = table_folder.rstrip("/")
-    return {name: f"{base}/{name}" for name in ("reports", "scored", "rankings")}
-
-
 def current_daily_reports(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, DAILY_REPORT_SCHEMA, ["country", "day"])
+    return latest_rows(spark, table_path, ["country", "day"])
 
 
 def current_date_ranges(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, RANGE_SCHEMA, ["country"])
+    return latest_rows(spark, table_path, ["country"])
 
 
 def current_rankings(spark: SparkSession, table_folder: str) -> DataFrame:
-    """The daily top ten as it stands, for the days of the current common interval."""
-    folders = ranking_tables(table_folder)
-    return incremental.published_rankings(spark, folders["rankings"], folders["reports"])
+    """The daily top ten as last published."""
+    rankings = spark.read.parquet(f"{table_folder.rstrip('/')}/rankings")
+    last = rankings.agg(F.max(BATCH)).first()[0]
+    return rankings.where(F.col(BATCH) == last).drop(BATCH)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from seriesrank.plans import case_reports as cr
 from seriesrank.plans import csv_job
 from seriesrank.plans import shared_tables as st
 from seriesrank.sources.csv_reports import RAW_FIELDS, read_reports_csv
-from seriesrank.streaming import changelog, reports_stream
 from tests.support import table_dir
 from tests.test_plans import plan_text
 
@@ -83,17 +81,3 @@ def test_orders_are_counted_per_nation_and_day(spark, scratch):
     assert sorted(tuple(r) for r in reports.collect()) == [("ALBA", day.date(), 3.0), ("BOREA", day.date(), 1.0)]
     optimized = reports._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.find("Aggregate [o_custkey") > optimized.find("Join Inner")
-
-
-def test_missing_parts_of_a_stream_table_are_errors(spark, scratch):
-    with pytest.raises(FileNotFoundError):
-        reports_stream.current_clean_reports(spark, f"{scratch}/nowhere")
-    schema = spark.range(1).selectExpr("id AS k", "id AS v").schema
-    table = f"{scratch}/table"
-    for batch in range(2):
-        changelog.write_batch(spark.createDataFrame([(batch, 1)], schema), table, batch)
-    changelog.compact(spark, table, schema, ["k"], 1)
-    assert changelog.read_current(spark, table, schema, ["k"]).count() == 2
-    shutil.move(changelog.snapshot_folder(table, 1), f"{scratch}/lost")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        changelog.read_current(spark, table, schema, ["k"]).count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesrank.operators import prepare
 from seriesrank.plans import leaders
 from seriesrank.sources.csv_reports import RAW_FIELDS
-from seriesrank.streaming import feed_stream, reports_stream
+from seriesrank.streaming import feed_stream, reports_stream, updates
 
 D = dt.date
 LINE_SCHEMA = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
@@ -36,7 +36,7 @@ def test_clean_reports_stream_counts_reloaded_lines_once_across_a_restart(spark,
     second = [line("b.csv", 2, "01/03/2020", "-1", "Alba"), line("b.csv", 3, "01/03/2020", "2", None)]
     deliver(spark, first, LINE_SCHEMA, src)
     deliver(spark, second, LINE_SCHEMA, src)
-    reports_stream.start_clean_reports(spark, src, table, ck, compact_every=1).awaitTermination()
+    reports_stream.start_clean_reports(spark, src, table, ck).awaitTermination()
     # The first file is delivered again, months later, with a revision line.
     deliver(spark, first + [line("a.csv", 9, "02/03/2020", "10", "Alba")], LINE_SCHEMA, src)
     reports_stream.start_clean_reports(spark, src, table, ck).awaitTermination()
@@ -85,69 +85,24 @@ def test_feed_streams_drop_resent_events_and_accept_late_ones(spark, scratch):
     published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
     daily_df = spark.createDataFrame(daily, "country string, day date, cases double")
     assert published == sorted(tuple(r) for r in leaders.daily_leaders(daily_df).collect())
-    versions = spark.read.parquet(os.path.join(tables, "rankings", "batches")).select(F.max("batch_id")).collect()[0][0]
-    assert versions == 1
-
-
-def test_incremental_rankings_equal_a_full_recompute_after_every_batch(spark, scratch):
-    import random
-
-    from seriesrank.streaming import incremental
-    from seriesrank.streaming.changelog import read_current
-    from seriesrank.operators import trend
-
-    # Made-up feed: five territories reporting over three weeks, delivered in
-    # six files; later files bring late counts inside gaps, before a first day
-    # and after a last day, a new territory, re-sent events and null counts.
-    rng = random.Random(7)
-    base = D(2020, 3, 1)
-    names = ["Alba", "Borea", "Cote_d'Or", "Dune", "Eris"]
-    files, next_id = [], 1
-    for f in range(6):
-        rows = []
-        for _ in range(14):
-            name = rng.choice(names[: 3 + f // 2])
-            day = base + dt.timedelta(days=rng.randint(0, 20 if f else 12))
-            cases = rng.choice([None, -2.0] + [float(v) for v in range(0, 30, 3)])
-            rows.append((next_id, dt.datetime(2020, 4, 1) + dt.timedelta(hours=next_id), name, day, cases, None))
-            next_id += 1
-        if files:
-            rows.append(files[-1][0])
-        files.append(rows)
-    src, tables, ck = (os.path.join(scratch, p) for p in ("feed", "tables", "ck"))
-    folders = feed_stream.ranking_tables(tables)
-    delivered = []
-    for rows in files:
-        deliver(spark, rows, FEED_SCHEMA, src)
-        delivered.extend(rows)
-        feed_stream.start_daily_rankings(spark, src, tables, ck, compact_every=2, max_files_per_trigger=1).awaitTermination()
-        events = {r[0]: r for r in delivered}.values()
-        sums = {}
-        for _, _, name, day, cases, _ in events:
-            total = sums.get((name, day), None)
-            sums[(name, day)] = total if cases is None else (cases if total is None else total + cases)
-        daily = spark.createDataFrame([(k[0], k[1], v) for k, v in sums.items()], "country string, day date, cases double")
-        expected_scored = sorted(tuple(r) for r in trend.series_statistics(daily).collect())
-        kept = read_current(spark, folders["scored"], incremental.SCORED_SCHEMA, ["country", "day"])
-        got_scored = sorted(tuple(r) for r in kept.collect())
-        assert len(got_scored) == len(expected_scored)
-        for g, e in zip(got_scored, expected_scored):
-            assert g[:4] == e[:4]
-            assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in zip(g[4:], e[4:])), (g, e)
-        published = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
-        assert published == sorted(tuple(r) for r in leaders.daily_leaders(daily).collect())
-
-        assert sorted(tuple(r) for r in kept.collect()) == got_scored
-
-    # A micro-batch replayed after a failure rewrites its own folders from the
-    # same input and changes nothing.
-    from seriesrank.streaming.changelog import batch_folder
-
-    last = len(files) - 1
-    replayed = spark.createDataFrame(
-        spark.read.schema("country string, day date, cases double").parquet(batch_folder(folders["reports"], last)).collect(),
-        "country string, day date, cases double",
-    )
-    before = sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect())
-    incremental.apply_batch(spark, replayed, last, folders["reports"], folders["scored"], folders["rankings"], compact_every=2)
-    assert sorted(tuple(r) for r in feed_stream.current_rankings(spark, tables).collect()) == before
+    assert spark.read.parquet(os.path.join(tables, "rankings")).select("batch_id").distinct().count() == 2
+
+
+def test_a_stream_goes_on_with_a_rewritten_table(spark, scratch):
+    src, table, smaller, ck = (os.path.join(scratch, p) for p in ("in", "table", "smaller", "ck"))
+    for start in (1, 10):
+        deliver(spark, feed_rows(start, D(2020, 3, 2), [("Alba", 3.0), ("Borea", 2.0)]), FEED_SCHEMA, src)
+        feed_stream.start_daily_reports(spark, src, table, ck).awaitTermination()
+    updates.rewrite(spark, table, ["country", "day"], smaller)
+    assert spark.read.parquet(smaller).count() == 2
+    deliver(spark, feed_rows(20, D(2020, 3, 2), [("Alba", 1.0)]), FEED_SCHEMA, src)
+    feed_stream.start_daily_reports(spark, src, smaller, ck).awaitTermination()
+    got = sorted((r.country, r.cases) for r in feed_stream.current_daily_reports(spark, smaller).collect())
+    assert got == [("Alba", 7.0), ("Borea", 4.0)]
+
+
+def test_a_replayed_batch_replaces_its_rows(spark, scratch):
+    table = os.path.join(scratch, "table")
+    for batch, value in ((0, 1), (1, 5), (1, 5)):
+        updates.write_batch(spark.createDataFrame([("a", value), ("b", 2)][: 2 - batch], "k string, v int"), table, batch)
+    assert sorted(tuple(r) for r in updates.latest_rows(spark, table, ["k"]).collect()) == [("a", 5), ("b", 2)]
