@@ -64,7 +64,7 @@ FREEDOM = {
 UNKNOWN = 0.5
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_TAG_TEXT = re.compile(r"spdx[^0-9a-z\x80-\U0010ffff]+license[^0-9a-z\x80-\U0010ffff]+identifier[ \t]*:?([^\n]*)", re.I)
+_TAG_TEXT = re.compile(r"spdx[^0-9a-z\x80-\U0010ffff]+license[^0-9a-z\x80-\U0010ffff]+identifier[ \t]*:([^\n]*)", re.I)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
 _SPACED = np.where(tx.ALPHANUMERIC, tx.LOWER, 32).astype(np.uint8).tobytes()
 

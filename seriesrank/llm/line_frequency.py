@@ -168,7 +168,7 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def _strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tx.text_slices(batches):
-        found = batch.column("removed").to_pylist()
+        found = batch.column(batch.num_columns - 1).to_pylist()
         texts = batch.column("text").to_pylist()
         data, offsets = tx.text_bytes(batch.column("text"))
         starts, ends, owners = _lines(data, offsets)
@@ -180,7 +180,7 @@ def _strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts[i] = "\n".join(x for x, y in zip(texts[i].split("\n"), drop, strict=True) if not y)
         at = batch.schema.get_field_index("text")
         batch = batch.set_column(at, "text", pa.array(texts, batch.schema.field("text").type))
-        yield batch.drop_columns(["removed"])
+        yield pa.RecordBatch.from_arrays(batch.columns[:-1], schema=pa.schema(list(batch.schema)[:-1]))
 
 
 def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -202,4 +202,5 @@ def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
         & (_digest(docs["text"]) == F.col("verdicts.verdict_digest")),
     )
     columns = [F.col(f"docs.`{c}`") for c in docs.columns]
-    return kept.select(*columns, "verdicts.removed").mapInArrow(_strip, docs.schema)
+    last = "_".join(["removed", *docs.columns])
+    return kept.select(*columns, F.col("verdicts.removed").alias(last)).mapInArrow(_strip, docs.schema)

@@ -4,7 +4,8 @@ Texts are put in the order of their digests, which scatters related documents,
 and all copies of one text are one group. The shards are runs of groups in that
 order. The smallest capacity at which the groups fit the shards is found by
 binary search: a capacity is checked greedily, by filling one shard after the
-other, and the documents are cut where the fill at the smallest capacity ends.
+other. The order is then cut so that no shard exceeds that capacity and each
+comes as near as it can to an even part of what is left.
 
 Everything runs as DataFrame operations. A greedy step looks up the last group
 that ends within a capacity. The cuts for a larger capacity never lie before
@@ -13,7 +14,7 @@ fall; once they hold at most ``KNOWN_ENDS`` groups, their ends are fetched and
 the remaining steps need no further jobs.
 
 Odd rows: a null text counts as an empty one; repeated ids are placed row by
-row; with fewer groups than shards, some shards stay empty.
+row; only with fewer groups than shards do shards stay empty.
 """
 
 from __future__ import annotations
@@ -96,6 +97,33 @@ def smallest_capacity(ends: DataFrame, shards: int) -> list[int]:
     return high_cuts
 
 
+def even_cuts(ends: DataFrame, shards: int, capacity: int) -> list[int]:
+    """Ends of shards of even size within ``capacity``, each with a group at least while there are enough.
+
+    Going back from the end, full shards show how far each cut must have come for the rest to fit.
+    """
+    tail = [x[0] for x in ends.orderBy(F.col("end").desc()).limit(shards).select("end").collect()]
+    if not tail:
+        return [0] * shards
+    end = F.col("end")
+    needed = [tail[0]]
+    for _ in range(shards - 1):
+        first = ends.where(end >= needed[-1] - capacity).agg(F.min("end")).first()[0] if needed[-1] > capacity else 0
+        needed.append(first)
+    cuts, at = [], 0
+    for left in range(shards, 1, -1):
+        aim = at + (tail[0] - at) // left
+        following, below, above, most = ends.agg(
+            F.min(F.when(end > at, end)), F.max(F.when(end <= aim, end)), F.min(F.when(end > aim, end)), F.max(F.when(end <= at + capacity, end))
+        ).first()
+        if following is not None:
+            nearest = min((x for x in (below, above) if x is not None), key=lambda x: abs(x - aim))
+            latest = tail[left - 1] if len(tail) >= left else 0
+            at = max(min(nearest, most, latest), needed[left - 1], following)
+        cuts.append(at)
+    return [*cuts, tail[0]]
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` of every document; slots count from 0 in each shard."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -110,7 +138,9 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     rows = _written(rows.withColumn("row", F.monotonically_increasing_id()), "shard-order")
     ends = _written(_group_ends(rows), "shard-groups")
 
-    cuts = sorted(set(smallest_capacity(ends, shards)))
+    fullest = smallest_capacity(ends, shards)
+    capacity = max(after - before for before, after in zip([0, *fullest], fullest))
+    cuts = sorted(set(even_cuts(ends, shards, capacity)))
     last_groups = sorted(x[0] for x in ends.where(F.col("end").isin(cuts)).select("group").collect())
     shard = F.lit(0)
     for group in last_groups[:-1]:

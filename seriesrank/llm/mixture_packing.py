@@ -2,8 +2,9 @@
 
 Each source is a queue of documents. For every sequence, a deficit round-robin
 credits each queue with its share of the sequence's tokens; the queue that is
-owed most serves next, and a document that does not fit goes on in the next
-sequence. What a queue is owed, or has served too much, is carried along.
+owed most serves next, as many tokens as it is owed. The rest of its document goes
+on when the queue's turn comes again. To spare tiny pieces, a queue may serve up to
+``GRAIN`` tokens too early. What it is owed, or has served too much, is carried along.
 
 To pack in parallel, every queue is cut at the same fractions of its tokens, so
 each part of the work has the whole mixture, however large one source is. The
@@ -23,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesrank.llm.token_ids import encoded_slices, encoder
@@ -32,6 +33,7 @@ from seriesrank.sources.scratch import fresh_folder
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 PART_TOKENS = 1 << 21
+GRAIN = 16
 
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -72,10 +74,15 @@ def fill_sequences(
     sequence, offset, served = 0, 0, {}
     credit += quantum
     while credit[i := int(np.argmax(credit))] > -np.inf:
+        if credit[i] < 1:
+            # Queues have run dry, so the others share what is left of the sequence.
+            left = credit > -np.inf
+            credit[left] += quantum[left] * ((room - offset) / quantum[left].sum())
+            continue
         queue = queues[names[i]]
         document, tokens = queue[0]
         start = served.get(names[i], 0)
-        length = min(tokens - start, room - offset)
+        length = min(tokens - start, room - offset, max(int(credit[i]), GRAIN))
         yield document, start, length, sequence, offset
         credit[i] -= length
         served[names[i]] = start + length
@@ -117,6 +124,11 @@ def _packer(path: str, room: int):
     return pack
 
 
+def part_of(place: str, source_tokens: str, n_parts: int) -> Column:
+    """The part that a document belongs to, by its place among the tokens of its source."""
+    return F.expr(f"cast({place} as decimal(18, 0)) * cast({n_parts} as decimal(18, 0)) div {source_tokens}")
+
+
 def _written(table: DataFrame, purpose: str) -> DataFrame:
     """A small table written and read again, so that Spark knows its size and broadcasts it only if it fits."""
     folder = fresh_folder(table.sparkSession, purpose)
@@ -162,7 +174,7 @@ def pack_documents(
             F.col("source").eqNullSafe(F.col("slice_source")) & (F.col("slice") == F.col("slice_id")),
         )
         .withColumn("place", F.col("place") + F.col("slice_start"))
-        .withColumn("part", F.expr(f"place * {n_parts} div source_tokens"))
+        .withColumn("part", part_of("place", "source_tokens", n_parts))
         .drop("slice", "slice_id", "slice_source", "slice_start")
     )
     sequences = placed.groupBy("part").agg(F.ceil(F.sum("n_tokens") / room).alias("sequences"))

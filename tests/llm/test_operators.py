@@ -148,6 +148,21 @@ def test_shards_keep_equal_texts_together_with_gapless_slots(docs, texts):
     assert all(len(x) == 1 for x in homes.values())
 
 
+@pytest.mark.parametrize("sizes", [[1] * 200 + [50], [50] + [1] * 200, [1] * 99 + [100] + [1], [7] * 16, [3, 1, 4], [1, 1, 50, *[1] * 13]])
+def test_shards_are_even_and_hold_the_smallest_capacity(spark, sizes):
+    table = spark.createDataFrame(list(zip(sizes, np.cumsum(sizes).tolist(), strict=True)), "bytes bigint, end bigint")
+    capacity = int(max(np.diff([0, *minimax_shards.smallest_capacity(table, 16)])))
+    filled = np.diff([0, *minimax_shards.even_cuts(table, 16, capacity)])
+    assert filled.max() == capacity and filled.sum() == sum(sizes)
+    assert (filled > 0).sum() == min(16, len(sizes))
+
+
+def test_prose_about_licence_tags_names_no_licence(spark):
+    texts = ["The SPDX license identifier is useful", "SPDX-License-Identifier: MIT"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "", 1: "mit"}
+
+
 def test_the_greedy_search_finds_the_smallest_capacity(spark):
     sizes = [random.Random(3).randint(1, 50) for _ in range(40)]
     ends = np.cumsum(sizes).tolist()
@@ -183,7 +198,8 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
 
 def test_packing_keeps_every_token_and_the_mixture(spark, scratch):
     rng = random.Random(4)
-    rows = [(i, sentence(rng, 200), "big" if i % 4 else "small") for i in range(400)]
+    sources = ["big"] * 12 + ["small"] * 3 + ["tiny"]
+    rows = [(i, sentence(rng, rng.randint(10, 390)), sources[i % 16]) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     pieces = mixture_packing.pack_documents(docs, default_tokenizer(), room=4096, part_tokens=60_000).collect()
     encoder, by_doc, by_sequence = Encoder(default_tokenizer()), defaultdict(list), defaultdict(list)
@@ -196,8 +212,20 @@ def test_packing_keeps_every_token_and_the_mixture(spark, scratch):
     assert sorted(by_sequence) == list(range(len(by_sequence)))
     full = [x for x in by_sequence.values() if sum(p.length for p in x) == 4096]
     assert len(full) >= 0.8 * len(by_sequence)
-    shares = [sum(p.length for p in x if p.source == "big") / 4096 for x in full]
-    assert abs(np.mean(shares) - 0.75) < 0.03 and np.std(shares) < 0.25
+    total, wrong = Counter(), []
+    for p in pieces:
+        total[p.source] += p.length
+    for x in full:
+        held = Counter()
+        for p in x:
+            held[p.source] += p.length
+        wrong.append(sum(abs(held[s] / 4096 - n / total.total()) for s, n in total.items()) / 2)
+    assert np.median(wrong) < 0.02
+
+
+def test_parts_of_very_large_sources(spark):
+    row = spark.createDataFrame([(9_999_999_999_999, 10_000_000_000_000)], "place bigint, size bigint")
+    assert row.select(mixture_packing.part_of("place", "size", 4_768_372)).first()[0] == 4_768_371
 
 
 def test_personal_data_beside_other_personal_data(spark):
