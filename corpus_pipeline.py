@@ -40,17 +40,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Documents without an id stay, and rows that share an id stay or go together.
     """
     groups = jaccard_join.join_similar(docs)
-    first = groups.where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("first_id"))
-    return docs.where("doc_id is not null").join(first, F.col("doc_id") == F.col("first_id"), "left_semi").union(
-        docs.where("doc_id is null")
-    )
+    first = groups.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = benchmark_search.find_benchmark(docs, read_table(spark, folder, "benchmark"))
     hit = found.where("contaminated").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
