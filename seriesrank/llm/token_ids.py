@@ -34,6 +34,10 @@ _JOINED_SPACES = re.compile(r"\s (?:\s|\Z)")
 # These vocabularies write visible Latin-1 bytes as themselves, all others as characters from 256 on, in order.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_SPACE = chr(_LETTERS[32])
+
+# Marks that the pattern always parts from the letters before them.
+_ENDINGS = ".,;:!?"
 
 
 def default_tokenizer() -> str:
@@ -51,12 +55,17 @@ class Encoder:
         self._merge = tokenizer.model.tokenize
         added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
         self._find_added = re.compile("|".join(added) or r"(?!)").search
+        self._id_bytes = [i.tobytes() for i in np.arange(tokenizer.get_vocab_size(), dtype=self.kind)]
         self._pieces: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
     def _merged(self, part: str) -> bytes:
-        letters = part.encode().decode("latin-1").translate(_LETTERS)
-        return np.array([token.id for token in self._merge(letters)], self.kind).tobytes()
+        if part.isascii() and part[1:].isalpha() and part[0] == " ":
+            letters = _SPACE + part[1:]
+        else:
+            letters = part.encode().decode("latin-1").translate(_LETTERS)
+        known = self._id_bytes
+        return b"".join([known[token.id] for token in self._merge(letters)])
 
     def _part(self, part: str) -> bytes:
         spaced = part[0] == " " and len(part) > 1
@@ -72,7 +81,13 @@ class Encoder:
         return b"".join(map(self._part, PARTS.findall(text)))
 
     def _piece(self, piece: str) -> bytes:
-        ids = self._split(f" {piece}")
+        if piece.isalpha():
+            return self._part(f" {piece}")
+        if piece[:-1].isalpha() and piece[-1] in _ENDINGS:
+            word = piece[:-1]
+            ids = (self._pieces.get(word) or self._part(f" {word}")) + self._part(piece[-1])
+        else:
+            ids = self._split(f" {piece}")
         if len(self._pieces) < KEPT_PIECES:
             self._pieces[piece] = ids
         return ids
