@@ -1,16 +1,17 @@
-"""Remove passages that an earlier document already has, with a logarithmic family of key arrays.
+"""Remove passages that an earlier document already has, with a logarithmic family of suffix arrays.
 
 A byte is removed where it lies in a string of ``LENGTH`` bytes that also
 starts in a document with a smaller id. Every start of such a string is a
-suffix. Suffixes are known by the 64-bit key of their first ``LENGTH`` bytes
-alone; the bytes themselves are not compared.
+suffix. A suffix array holds the starts of suffixes, ordered by the 64-bit key
+of their first ``LENGTH`` bytes. Where keys are equal, the bytes are compared,
+so strings that share a key by chance stay apart.
 
 Suffixes are dealt out by the smallest hash among the short grams of their
 first ``LENGTH`` bytes, so equal strings always meet, and a run of neighbouring
 suffixes travels as one piece of text. Each task takes its suffixes in document
-order, batch by batch: a batch's sorted keys are looked up in the arrays of
-earlier batches; then they join them, and arrays of like size are merged, so
-that there are few and each key is merged few times.
+order, batch by batch: a batch's suffixes are sorted and scanned against the
+arrays of earlier batches; then they join them, and arrays of like size are
+merged, so that there are few and each suffix is merged few times.
 
 Runs that repeat within one slice of text are settled before the shuffle, so a
 copied text or passage does not fill the task that owns its strings.
@@ -28,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,25 @@ def document_parts(ids: np.ndarray, marks: np.ndarray, parts: int) -> np.ndarray
     return (keys % np.uint64(parts)).astype(np.int64)
 
 
+def _by_owner(owners: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every owner with its items; ``order`` sorts the items by owner."""
+    cuts = np.flatnonzero(np.diff(owners[order], prepend=-1, append=-1))
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        yield int(owners[order[start]]), order[start:end]
+
+
+def same_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the spans ``a`` hold the same bytes as the spans ``b``."""
+    same = lengths[a] == lengths[b]
+    a, b = a[same], b[same]
+    sizes = lengths[a]
+    begins = np.cumsum(sizes) - sizes
+    step = np.arange(sizes.sum()) - np.repeat(begins, sizes)
+    differs = data[np.repeat(starts[a], sizes) + step] != data[np.repeat(starts[b], sizes) + step]
+    same[same] = np.add.reduceat(differs, begins, dtype=np.int64) == 0 if a.size else True
+    return same
+
+
 def _rows(part: int, picked: np.ndarray, texts: np.ndarray, ids: np.ndarray, marks: np.ndarray, starts, counts, data):
     """One row that carries the ``picked`` runs, text by text."""
     owners, runs = np.unique(texts[picked], return_counts=True)
@@ -104,9 +125,11 @@ def _dealer(parts: int):
             keys = tx.span_keys(tx.running_sums(data), starts, starts + lengths)
             order = np.lexsort((ids[texts], keys))
             first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
-            smallest = np.repeat(ids[texts[order[first]]], np.diff(np.append(first, order.size)))
-            known = np.zeros(starts.size, bool)
-            known[order] = ids[texts[order]] > smallest
+            earliest = np.empty(starts.size, np.int64)
+            earliest[order] = np.repeat(order[first], np.diff(np.append(first, order.size)))
+            known = ids[texts] > ids[texts[earliest]]
+            later = np.flatnonzero(known)
+            known[later] = same_spans(data, starts, lengths, later, earliest[later])
 
             places = starts - offsets[texts]
             rows = []
@@ -115,12 +138,12 @@ def _dealer(parts: int):
                 rows.append(_rows(part, np.flatnonzero(known), texts, ids, marks, places, counts, None))
             owners = np.where(known, parts, (tx.mixed(hashes) % np.uint64(parts)).astype(np.int64))
             order = np.argsort(owners, kind="stable")
-            cuts = np.searchsorted(owners[order], np.arange(parts + 1))
-            for part in np.flatnonzero(np.diff(cuts)):
-                picked = order[cuts[part] : cuts[part + 1]]
+            for part, picked in _by_owner(owners, order):
+                if part == parts:
+                    continue
                 sizes = lengths[picked]
                 at = np.repeat(starts[picked] - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-                rows.append(_rows(int(part), picked, texts, ids, marks, places, counts, _compress(data[at])))
+                rows.append(_rows(part, picked, texts, ids, marks, places, counts, _compress(data[at])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, t) for column, t in zip(zip(*rows, strict=True), schema.types, strict=True)],
                 schema=schema,
@@ -130,39 +153,68 @@ def _dealer(parts: int):
 
 
 class SuffixFamily:
-    """Sorted arrays of distinct suffix keys; sizes at least double from each array to the one before it."""
-
-    def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
-
-    def known(self, keys: np.ndarray) -> np.ndarray:
-        """Which of the sorted ``keys`` some level has."""
+    """Suffix arrays over ``data``; sizes at least double from each array to the one before it.
+
+    An array holds the starts of distinct strings of ``LENGTH`` bytes, ordered by key, and those keys.
+    """
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.strings = sliding_window_view(data, LENGTH)
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the strings that start at ``a`` equal those at ``b``."""
+        return (self.strings[a] == self.strings[b]).all(axis=1)
+
+    def sort(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order of suffixes, equal strings side by side, and which ones differ from the one before."""
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+        again = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+        equal = self.same(starts[order[again]], starts[order[again - 1]])
+        if not equal.all():
+            strings = np.ascontiguousarray(self.strings[starts]).view(f"S{LENGTH}")[:, 0]
+            order = np.lexsort((strings, keys))
+            equal = self.same(starts[order[again]], starts[order[again - 1]])
+        fresh = np.ones(keys.size, bool)
+        fresh[again[equal]] = False
+        return order, fresh
+
+    def known(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Which of the sorted suffixes some level has."""
         found = np.zeros(keys.size, bool)
-        for level in self.levels:
-            at = np.searchsorted(level, keys)
-            found |= level[np.minimum(at, level.size - 1)] == keys
+        for level_keys, level_starts in self.levels:
+            at = np.searchsorted(level_keys, keys)
+            left = np.flatnonzero(level_keys[np.minimum(at, level_keys.size - 1)] == keys)
+            while left.size:
+                equal = self.same(level_starts[at[left]], starts[left])
+                found[left[equal]] = True
+                # Another string with the same key may follow.
+                left = left[~equal]
+                at[left] += 1
+                left = left[at[left] < level_keys.size]
+                left = left[level_keys[at[left]] == keys[left]]
         return found
 
-    def add(self, keys: np.ndarray) -> None:
-        """Add sorted keys that no level has, and merge levels of like size."""
+    def add(self, keys: np.ndarray, starts: np.ndarray) -> None:
+        """Add sorted suffixes that no level has, and merge levels of like size."""
         if keys.size:
-            self.levels.append(keys)
-        while len(self.levels) > 1 and self.levels[-2].size < 2 * self.levels[-1].size:
-            last = self.levels.pop()
-            self.levels[-1] = np.sort(np.concatenate([self.levels[-1], last]), kind="stable")
+            self.levels.append((keys, starts))
+        while len(self.levels) > 1 and self.levels[-2][0].size < 2 * self.levels[-1][0].size:
+            keys, starts = (np.concatenate(x) for x in zip(*self.levels[-2:], strict=True))
+            order = np.argsort(keys, kind="stable")
+            self.levels[-2:] = [(keys[order], starts[order])]
 
 
-def repeated_suffixes(family: SuffixFamily, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def repeated_suffixes(family: SuffixFamily, keys: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which suffixes of a batch, in document order, an earlier document has; the batch joins the family."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    fresh = np.append(True, ordered[1:] != ordered[:-1])
-    first = np.flatnonzero(fresh)
-    known = family.known(ordered[first])
-    family.add(ordered[first[~known]])
+    order, fresh = family.sort(keys, starts)
+    first = order[fresh]
+    known = family.known(keys[first], starts[first])
+    family.add(keys[first[~known]], starts[first[~known]])
     group = np.cumsum(fresh) - 1
     out = np.empty(keys.size, bool)
-    out[order] = known[group] | (ids[order] > ids[order[first]][group])
+    out[order] = known[group] | (ids[order] > ids[first][group])
     return out
 
 
@@ -180,10 +232,8 @@ def _spans(parts: int, ids: np.ndarray, marks: np.ndarray, starts: np.ndarray, c
     """Removed spans, packed in one row for each part of the documents."""
     owners = document_parts(ids, marks, parts)
     order = np.lexsort((starts, ids, owners))
-    cuts = np.searchsorted(owners[order], np.arange(parts + 1))
     rows = []
-    for part in np.flatnonzero(np.diff(cuts)):
-        own = order[cuts[part] : cuts[part + 1]]
+    for part, own in _by_owner(owners, order):
         values = (ids[own], marks[own], starts[own], counts[own] + LENGTH - 1)
         rows.append([part, *(_compress(v.astype(_SPAN_TYPES[k])) for k, v in zip(_SPAN_TYPES, values, strict=True))])
     schema = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in _SPAN_TYPES)])
@@ -213,7 +263,7 @@ def _scan(table: pa.Table, parts: int) -> pa.Table:
             filled += piece.size
         order = np.argsort(runs["ids"], kind="stable")
         ids, counts = runs["ids"][order], runs["counts"][order].astype(np.int64)
-        family, at = SuffixFamily(), 0
+        family, at = SuffixFamily(data), 0
         reached = np.cumsum(counts)
         while at < order.size:
             end = int(np.searchsorted(reached, reached[at] + BATCH_SUFFIXES))
@@ -233,7 +283,8 @@ def _scanned(family: SuffixFamily, data: np.ndarray, offsets: np.ndarray, runs:
     at = np.repeat(begins, counts) + step
     keys = tx.span_keys(tx.running_sums(text), at, at + LENGTH)
     ids = np.repeat(runs["ids"][batch], counts)
-    hit = np.flatnonzero(repeated_suffixes(family, keys, ids))
+    places = np.repeat(offsets[batch], counts) + step
+    hit = np.flatnonzero(repeated_suffixes(family, keys, places, ids))
     # Neighbouring suffixes of one run make one span.
     fresh = np.append(True, (np.diff(hit) > 1) | (step[hit][1:] == 0))[: hit.size]
     first = hit[fresh]

@@ -253,12 +253,44 @@ def test_repeated_passages_match_a_plain_search(docs, texts):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("different_keys", [1, 7])
+def test_strings_that_share_a_key_stay_apart(docs, texts, monkeypatch, different_keys):
+    span_keys = repeated_passages.tx.span_keys
+    monkeypatch.setattr(
+        repeated_passages.tx, "span_keys", lambda *spans: span_keys(*spans) % np.uint64(different_keys)
+    )
+    raw = [(t or "").encode() for i, t in texts if i is not None and i < 36]
+    data = np.frombuffer(b"".join(raw), np.uint8)
+    ends = np.cumsum([len(x) for x in raw])
+    starts = np.concatenate([np.arange(e - len(x), max(e - 49, e - len(x))) for x, e in zip(raw, ends, strict=True)])
+    ids = np.searchsorted(ends, starts, "right")
+    keys = repeated_passages.tx.span_keys(repeated_passages.tx.running_sums(data), starts, starts + 50)
+    family, found = repeated_passages.SuffixFamily(data), []
+    for some in (ids < 10, (ids >= 10) & (ids < 22), ids >= 22):
+        found += repeated_passages.repeated_suffixes(family, keys[some], starts[some], ids[some]).tolist()
+    first = {}
+    for start, i in zip(starts.tolist(), ids.tolist(), strict=True):
+        first.setdefault(data[start : start + 50].tobytes(), i)
+    assert found == [first[data[s : s + 50].tobytes()] < i for s, i in zip(starts.tolist(), ids.tolist(), strict=True)]
+    assert any(found)
+
+
+def test_spans_are_the_same_only_with_equal_bytes():
+    data = np.frombuffer(b"abcabcabdab", np.uint8)
+    starts, lengths = np.array([0, 3, 6, 9]), np.array([3, 3, 3, 2])
+    same = repeated_passages.same_spans(data, starts, lengths, np.array([1, 2, 3]), np.array([0, 0, 0]))
+    assert same.tolist() == [True, False, False]
+
+
 def test_the_suffix_family_keeps_few_levels():
-    family, rng = repeated_passages.SuffixFamily(), np.random.default_rng(0)
-    everything = rng.permutation(1 << 14).astype(np.uint64)
+    rng = np.random.default_rng(0)
+    data = rng.integers(0, 256, (1 << 14) + 49).astype(np.uint8)
+    family, everything = repeated_passages.SuffixFamily(data), rng.permutation(1 << 14)
     for batch in np.split(everything, 64):
-        assert not repeated_passages.repeated_suffixes(family, batch, np.zeros(batch.size)).any()
-    assert len(family.levels) <= 7 and family.known(np.sort(everything)).all()
+        found = repeated_passages.repeated_suffixes(family, batch.astype(np.uint64), batch, np.zeros(batch.size))
+        assert not found.any()
+    everything.sort()
+    assert len(family.levels) <= 7 and family.known(everything.astype(np.uint64), everything).all()
 
 
 def test_the_language_model_prefers_known_word_order_in_held_out_texts(spark):
