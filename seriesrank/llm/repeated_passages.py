@@ -2,8 +2,8 @@
 
 A byte is removed where it lies in a string of ``LENGTH`` bytes that also
 starts in a document with a smaller id. Every start of such a string is a
-suffix. A suffix array holds the starts of suffixes, ordered by the 64-bit key
-of their first ``LENGTH`` bytes. Where keys are equal, the bytes are compared,
+suffix. A suffix array holds the starts of suffixes, ordered by a key of their
+first ``LENGTH`` bytes. Where keys are equal, the bytes are compared,
 so strings that share a key by chance stay apart.
 
 Suffixes are dealt out by the smallest hash among the short grams of their
@@ -39,7 +39,7 @@ LENGTH = 50
 GRAM = 12
 SLICE_BYTES = 2 << 20
 GROUP_BYTES = 16 << 20
-BATCH_SUFFIXES = 1 << 18
+BATCH_SUFFIXES = 1 << 20
 
 _PACKED = {"ids": np.int64, "marks": np.int32, "runs": np.int32, "starts": np.int32, "counts": np.int32}
 _RUNS = "part int, " + ", ".join(f"{name} binary" for name in _PACKED) + ", data binary"
@@ -155,66 +155,69 @@ def _dealer(parts: int):
 class SuffixFamily:
     """Suffix arrays over ``data``; sizes at least double from each array to the one before it.
 
-    An array holds the starts of distinct strings of ``LENGTH`` bytes, ordered by key, and those keys.
+    An array holds distinct strings of ``LENGTH`` bytes. An entry is one number: the start of a string in its
+    ``low`` bits and above them as much of the string's key as fits, so that numbers sort as keys do.
     """
 
     def __init__(self, data: np.ndarray) -> None:
         self.strings = sliding_window_view(data, LENGTH)
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.low = np.uint64((1 << data.size.bit_length()) - 1)
+        self.levels: list[np.ndarray] = []
 
     def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the strings that start at ``a`` equal those at ``b``."""
         return (self.strings[a] == self.strings[b]).all(axis=1)
 
-    def sort(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order of suffixes, equal strings side by side, and which ones differ from the one before."""
-        order = np.argsort(keys, kind="stable")
-        ordered = keys[order]
-        again = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+    def sort(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order of suffixes, equal strings side by side; their entries; which differ from the one before."""
+        numbered = np.sort((keys & ~self.low) | np.arange(keys.size, dtype=np.uint64))
+        order, heads = (numbered & self.low).astype(np.int64), numbered & ~self.low
+        again = np.flatnonzero(heads[1:] == heads[:-1]) + 1
         equal = self.same(starts[order[again]], starts[order[again - 1]])
         if not equal.all():
-            strings = np.ascontiguousarray(self.strings[starts]).view(f"S{LENGTH}")[:, 0]
-            order = np.lexsort((strings, keys))
+            shared = np.unique(heads[again[~equal]])
+            for at, end in zip(np.searchsorted(heads, shared), np.searchsorted(heads, shared, "right"), strict=True):
+                group = order[at:end]
+                strings = self.strings[starts[group]].view(f"S{LENGTH}")[:, 0]
+                order[at:end] = group[np.argsort(strings, kind="stable")]
             equal = self.same(starts[order[again]], starts[order[again - 1]])
         fresh = np.ones(keys.size, bool)
         fresh[again[equal]] = False
-        return order, fresh
-
-    def known(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Which of the sorted suffixes some level has."""
-        found = np.zeros(keys.size, bool)
-        for level_keys, level_starts in self.levels:
-            at = np.searchsorted(level_keys, keys)
-            left = np.flatnonzero(level_keys[np.minimum(at, level_keys.size - 1)] == keys)
+        return order, heads | starts[order].astype(np.uint64), fresh
+
+    def known(self, entries: np.ndarray) -> np.ndarray:
+        """Which of the sorted entries have their string in some level."""
+        found = np.zeros(entries.size, bool)
+        heads = entries & ~self.low
+        for level in self.levels:
+            at = np.searchsorted(level, heads)
+            left = np.flatnonzero((level[np.minimum(at, level.size - 1)] ^ heads) <= self.low)
             while left.size:
-                equal = self.same(level_starts[at[left]], starts[left])
+                equal = self.same(level[at[left]] & self.low, entries[left] & self.low)
                 found[left[equal]] = True
-                # Another string with the same key may follow.
+                # Another string with the same head may follow.
                 left = left[~equal]
                 at[left] += 1
-                left = left[at[left] < level_keys.size]
-                left = left[level_keys[at[left]] == keys[left]]
+                left = left[at[left] < level.size]
+                left = left[(level[at[left]] ^ heads[left]) <= self.low]
         return found
 
-    def add(self, keys: np.ndarray, starts: np.ndarray) -> None:
-        """Add sorted suffixes that no level has, and merge levels of like size."""
-        if keys.size:
-            self.levels.append((keys, starts))
-        while len(self.levels) > 1 and self.levels[-2][0].size < 2 * self.levels[-1][0].size:
-            keys, starts = (np.concatenate(x) for x in zip(*self.levels[-2:], strict=True))
-            order = np.argsort(keys, kind="stable")
-            self.levels[-2:] = [(keys[order], starts[order])]
+    def add(self, entries: np.ndarray) -> None:
+        """Add sorted entries whose strings no level has, and merge levels of like size."""
+        if entries.size:
+            self.levels.append(entries)
+        while len(self.levels) > 1 and self.levels[-2].size < 2 * self.levels[-1].size:
+            self.levels[-2:] = [np.sort(np.concatenate(self.levels[-2:]))]
 
 
 def repeated_suffixes(family: SuffixFamily, keys: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which suffixes of a batch, in document order, an earlier document has; the batch joins the family."""
-    order, fresh = family.sort(keys, starts)
-    first = order[fresh]
-    known = family.known(keys[first], starts[first])
-    family.add(keys[first[~known]], starts[first[~known]])
+    order, entries, fresh = family.sort(keys, starts)
+    known = family.known(entries[fresh])
+    family.add(entries[fresh][~known])
     group = np.cumsum(fresh) - 1
     out = np.empty(keys.size, bool)
-    out[order] = known[group] | (ids[order] > ids[first][group])
+    out[order] = known[group] | (ids[order] > ids[order[fresh]][group])
     return out
 
 

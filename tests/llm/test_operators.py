@@ -286,11 +286,11 @@ def test_the_suffix_family_keeps_few_levels():
     rng = np.random.default_rng(0)
     data = rng.integers(0, 256, (1 << 14) + 49).astype(np.uint8)
     family, everything = repeated_passages.SuffixFamily(data), rng.permutation(1 << 14)
-    for batch in np.split(everything, 64):
-        found = repeated_passages.repeated_suffixes(family, batch.astype(np.uint64), batch, np.zeros(batch.size))
+    keys = everything.astype(np.uint64) << np.uint64(40)
+    for some in np.split(np.arange(everything.size), 64):
+        found = repeated_passages.repeated_suffixes(family, keys[some], everything[some], np.zeros(some.size))
         assert not found.any()
-    everything.sort()
-    assert len(family.levels) <= 7 and family.known(everything.astype(np.uint64), everything).all()
+    assert len(family.levels) <= 7 and family.known(np.sort(keys | everything.astype(np.uint64))).all()
 
 
 def test_the_language_model_prefers_known_word_order_in_held_out_texts(spark):
