@@ -39,7 +39,7 @@ LENGTH = 50
 GRAM = 12
 SLICE_BYTES = 2 << 20
 GROUP_BYTES = 16 << 20
-BATCH_SUFFIXES = 1 << 20
+BATCH_SUFFIXES = 1 << 18
 
 _PACKED = {"ids": np.int64, "marks": np.int32, "runs": np.int32, "starts": np.int32, "counts": np.int32}
 _RUNS = "part int, " + ", ".join(f"{name} binary" for name in _PACKED) + ", data binary"
@@ -207,7 +207,8 @@ class SuffixFamily:
         if entries.size:
             self.levels.append(entries)
         while len(self.levels) > 1 and self.levels[-2].size < 2 * self.levels[-1].size:
-            self.levels[-2:] = [np.sort(np.concatenate(self.levels[-2:]))]
+            self.levels[-2:] = [np.concatenate(self.levels[-2:])]
+            self.levels[-1].sort()
 
 
 def repeated_suffixes(family: SuffixFamily, keys: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
