@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from seriesrank.llm import texts as tx
 
 WINDOW = 10
-BLOCK_WORDS = 1_000_000
+# The tables of a block take about a kilobyte a word on the driver and in every worker.
+BLOCK_WORDS = 200_000
 _SPACED = np.where(tx.ALPHANUMERIC, tx.LOWER, 32).astype(np.uint8).tobytes()
 
 

@@ -104,7 +104,9 @@ def test_licence_notices(spark):
     assert first.labels == "apache,cc-by,cc-by-nc,gpl-3.0-only,mit" and first.score == 0.1
 
 
-def test_benchmark_windows_match_a_plain_search(spark, docs, texts):
+@pytest.mark.parametrize("block_words", [benchmark_search.BLOCK_WORDS, 25])
+def test_benchmark_windows_match_a_plain_search(spark, docs, texts, monkeypatch, block_words):
+    monkeypatch.setattr(benchmark_search, "BLOCK_WORDS", block_words)
     items = [(1, PASSAGE), (2, "dry place to sleep"), (3, None), (4, "..."), (None, PASSAGE), (5, PASSAGE)]
     windows = defaultdict(set)
     for item, text in items:
