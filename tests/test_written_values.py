@@ -8,7 +8,7 @@ import pytest
 
 from seriesrank.plans import case_reports as cr
 from seriesrank.sources.preview import preview
-from seriesrank.sources.csv_reports import RAW_FIELDS
+from seriesrank.sources.csv_reports import CSV_OPTIONS, RAW_FIELDS, read_reports_csv, write_reports_csv
 from seriesrank.streaming.reports_stream import REPORT_LINE_SCHEMA
 
 D = dt.date
@@ -117,3 +117,21 @@ def test_repaired_lines_reach_the_right_day(spark, tmp_path):
         ("Alba", D(2021, 3, 4), 1.0),
         ("Alba", D(2022, 7, 8), 2.0),
     ]
+
+
+def test_csv_files_hold_copied_lines_once(spark, scratch):
+    """Made-up lines: copies, fields that need quotes, and null beside empty text."""
+    names = ["source_file", "line_no", *RAW_FIELDS]
+    plain = ["01/02/2021", "1", "2", "2021", "5", None, "Val_d'Or", "VO", "VOR", "10", "Europe", ""]
+    quoted = ["02/02/2021", "2", "2", "2021", "6", "0", 'A "b", c', " VO ", "VOR", "10", None, "line\nbreak"]
+    rows = [("a.csv", 2, *plain), ("a.csv", 1, *quoted), ("b.csv", 1, *plain), ("a.csv", 1, *quoted)]
+    lines = spark.createDataFrame(rows, ", ".join(f"{n} {'long' if n == 'line_no' else 'string'}" for n in names))
+    write_reports_csv(lines, f"{scratch}/once", once=True, compression="gzip")
+    found = [tuple(r) for r in read_reports_csv(spark, f"{scratch}/once", multiline=True).collect()]
+    lines.distinct().select("source_file", "line_no", *RAW_FIELDS).repartition("source_file").sortWithinPartitions(
+        "source_file", "line_no"
+    ).drop("line_no").write.options(**CSV_OPTIONS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).partitionBy(
+        "source_file"
+    ).csv(f"{scratch}/plain")
+    expected = [tuple(r) for r in read_reports_csv(spark, f"{scratch}/plain", multiline=True).collect()]
+    assert len(found) == 3 and sorted(map(repr, found)) == sorted(map(repr, expected))
