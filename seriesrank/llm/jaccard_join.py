@@ -220,9 +220,16 @@ def exact_links(keys: np.ndarray, first: np.ndarray, a: np.ndarray, b: np.ndarra
     return linked
 
 
+def _group_shingles(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of a whole group, taken slice by slice, so that only the shingles of all its texts are held."""
+    sets = [shingle_sets(part.column("text")) for part in tx.text_slices(group.select(["text"]).to_batches())]
+    counts = np.concatenate([np.diff(first) for _, first in sets])
+    return np.concatenate([keys for keys, _ in sets]), np.append(0, np.cumsum(counts))
+
+
 def _verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in _groups(batches, "component"):
-        keys, first = shingle_sets(group.column("text").combine_chunks())
+        keys, first = _group_shingles(group)
         a, b = promising_pairs(min_hashes(keys, first), group.column("block").to_numpy(), 32)
         linked = exact_links(keys, first, a, b)
         a, b = a[linked], b[linked]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -334,3 +335,16 @@ def test_the_language_model_learns_from_every_word(monkeypatch):
     texts = pa.array([sentence(random.Random(8), 5000), None, "one", "two words"])
     list(pseudo_likelihood._learn([pa.RecordBatch.from_arrays([texts], ["text"])]))
     assert sorted(learned) == sorted(pseudo_likelihood.word_neighbours(texts)[1].tolist())
+
+
+def test_shingles_of_a_large_group_take_memory_for_its_shingles_only():
+    """Made-up texts: a group of 10 MB, one of them without words."""
+    numbers = np.random.default_rng(1).integers(0, 5000, (600, 3000))
+    texts = pa.table({"text": ["", *(" ".join(f"w{n}" for n in row) for row in numbers.tolist())]})
+    tracemalloc.start()
+    keys, first = jaccard_join._group_shingles(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    whole = jaccard_join.shingle_sets(texts.column("text").combine_chunks())
+    assert (keys == whole[0]).all() and (first == whole[1]).all()
