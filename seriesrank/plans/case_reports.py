@@ -377,9 +377,15 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 
 
 def frozen_buffer_top_ten(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily list of a ten-slot buffer that is filled once and never reset (see ``ranking.frozen_top_ten``)."""
-    reports = clean(spark, folder)
-    return ranking.frozen_top_ten(trend.series_statistics(reports), _common_interval(spark, folder))
+    """The daily list of a ten-slot buffer that is filled once and never reset (see ``ranking.frozen_top_ten``).
+
+    Only the ten smallest keys can enter the buffer, so only their lines are cleaned and scored.
+    """
+    valid = prepare.line_days(raw_lines(spark, folder)).where(F.col("day").isNotNull())
+    scored = trend.series_statistics(preprocess(spark, folder, DEFAULT_TOP))
+    return ranking.frozen_top_ten(
+        scored, _common_interval(spark, folder), DEFAULT_TOP, keys=prepare.distinct_keys(valid)
+    )
 
 
 # Run summary

@@ -117,3 +117,15 @@ def test_hot_key_lines_combine_before_each_shuffle(spark):
     assert plan.count("partial_sum") == 1 and plan.count("partial_first") == 2
     hot = clean.where(F.col("country") == "Hot").agg(F.sum("cases"), F.count(F.lit(1))).collect()[0]
     assert tuple(hot) == (1000.0, 10)
+
+
+def test_frozen_buffer_needs_only_the_series_of_the_first_keys(spark):
+    """Made-up scores of twelve keys on three days, of which a buffer of five sees the first five keys."""
+    days = [dt.date(2021, 3, d) for d in (1, 2, 3)]
+    rows = [(f"k{n:02}", day, float((n * 7 + day.day * 5) % 11)) for n in range(12) for day in days]
+    scored = spark.createDataFrame(rows, "country string, day date, perc_increase double")
+    interval = spark.createDataFrame([(days[0], days[2], 2)], "start_day date, end_day date, days int")
+    whole = ranking.frozen_top_ten(scored, interval, 5).collect()
+    keys = scored.select("country").distinct()
+    assert len(whole) == 2
+    assert ranking.frozen_top_ten(scored.where("country < 'k05'"), interval, 5, keys=keys).collect() == whole
