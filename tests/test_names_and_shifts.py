@@ -8,6 +8,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seriesrank.operators import repair, shifts
@@ -69,3 +70,23 @@ def test_a_planted_shift_is_found(spark):
     assert found["Alba"].shift_days == [first + dt.timedelta(days=80)]
     assert found["Alba"].levels == pytest.approx([39 / 40, 51.02], abs=0.1)
     assert (found["Borea"].reports, found["Borea"].cost, found["Borea"].shift_days, found["Borea"].levels) == (1, 0.0, [], [5.0])
+
+
+def test_series_cut_side_by_side_are_cut_as_if_alone():
+    rng = np.random.default_rng(5)
+    series = [rng.integers(0, 4, n) + rng.choice([0.0, 9.0], n).cumsum() for n in (1, 11, 2, 7, 9, 1, 10)]
+    for values, (cost, starts) in zip(series, shifts.cheapest_runs_of_all(series)):
+        assert cost == pytest.approx(cheapest_by_trying(values)[0])
+        assert starts == shifts.cheapest_runs(values)[1]
+
+
+def test_series_stay_whole_when_batches_part_them():
+    names = ["a"] * 5 + ["b"] + ["c"] * 4 + ["d"] * 2
+    rows = pa.record_batch({"country": names, "cases": [float(n) for n in range(12)]})
+    for size in (1, 3, 5, 12):
+        batches = [rows.slice(first, size) for first in range(0, 12, size)]
+        groups = list(shifts.whole_series(iter(batches), together=3))
+        assert [len(group) for group in groups] == [3, 1]
+        assert [one["cases"].to_pylist() for group in groups for one in group] == [
+            [0.0, 1.0, 2.0, 3.0, 4.0], [5.0], [6.0, 7.0, 8.0, 9.0], [10.0, 11.0]
+        ]
