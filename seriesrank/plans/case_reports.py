@@ -18,7 +18,7 @@ from seriesrank.plans import leaders
 from seriesrank.sources.preview import preview
 from seriesrank.sources.scratch import fresh_folder
 from seriesrank.sources.summary import read_summary, write_summary
-from seriesrank.sources.tables import read_table
+from seriesrank.sources.tables import read_table, task_count
 from seriesrank.sources.views import query_view
 
 HOT_TERRITORY = "Grand_Valmora_Federation"
@@ -56,6 +56,15 @@ def _common_interval(spark: SparkSession, folder: str, keys: DataFrame | None =
     return coverage.reporting_interval(coverage.key_ranges(days), "common")
 
 
+def _series(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reports with each territory's in one task, for jobs that fill, smooth or rank series.
+
+    Those sort a series more than once, with its missing days, so the memory of a task is a multiple of
+    its reports. The number of tasks follows from the number of lines and keeps that share the same.
+    """
+    return clean(spark, folder).repartition(task_count(raw_lines(spark, folder)), "country")
+
+
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return trend.series_statistics(clean(spark, folder))
 
@@ -363,7 +372,7 @@ def restrict_then_top_ten(spark: SparkSession, folder: str, list_name: str = WAT
 
 
 def daily_rank_all(spark: SparkSession, folder: str) -> DataFrame:
-    scored = leaders.scored_in_interval(clean(spark, folder), bounds=_common_interval(spark, folder))
+    scored = leaders.scored_in_interval(_series(spark, folder), bounds=_common_interval(spark, folder))
     return ranking.rank_all_per_day(scored)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesrank.operators import feed, outlook
-from seriesrank.operators.ranking import ranking_order
+from seriesrank.operators.ranking import ranking_order, with_rounded_score
 from seriesrank.operators.trend import series_statistics
 from seriesrank.plans import case_reports
 from seriesrank.sources.scratch import fresh_folder
@@ -123,14 +123,17 @@ def monthly_rankings(events: DataFrame, k: int = 10) -> DataFrame:
     held = scored.select("series.published", "series.country", "day", "perc_increase").withColumn(
         "until", F.coalesce(F.add_months(F.lead("published").over(versions), -1), last)
     )
-    order = ranking_order("perc_increase", "country")
+    order = ranking_order("country")
     rank = F.row_number()
-    best = held.withColumn("rank", rank.over(Window.partitionBy("day", "published", "until").orderBy(*order)))
-    ranked = (
+    best = with_rounded_score(held, "perc_increase").withColumn("rank", rank.over(Window.partitionBy("day", "published", "until").orderBy(*order)))
+    repeated = (
         best.where(F.col("rank") <= k)
         .select(months_between("published", F.col("until")).alias("published"), "country", "day", "perc_increase")
         .join(common_intervals(arrived, last), "published")
         .where("day >= start and day < end")
+    )
+    ranked = (
+        with_rounded_score(repeated, "perc_increase")
         .withColumn("rank", rank.over(Window.partitionBy("published", "day").orderBy(*order)))
         .where(F.col("rank") <= k)
     )

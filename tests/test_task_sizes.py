@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 import pytest
 
+from seriesrank.operators import ranking
 from seriesrank.sources import csv_reports, tables
 from tests.test_streaming import LINE_SCHEMA, line
 
@@ -25,3 +27,10 @@ def test_files_are_written_by_more_tasks_when_there_are_more_lines(spark, three_
     for file in {name for name, _ in got}:
         numbers = [n for name, n in got if name == file]
         assert numbers == sorted(numbers)
+
+
+def test_scores_are_rounded_before_they_are_sorted(spark):
+    scored = spark.createDataFrame([("Alba", dt.date(2020, 3, 1), 0.5)], "country string, day date, perc_increase double")
+    plan = ranking.top_k_per_day(scored)._jdf.queryExecution().executedPlan().toString()
+    sorts = [step for step in plan.splitlines() if "Sort [" in step]
+    assert sorts and not any("round(" in step for step in sorts)
