@@ -362,7 +362,7 @@ def daily_top_ten_zero(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_top_ten_span(spark: SparkSession, folder: str) -> DataFrame:
-    return leaders.daily_leaders(clean(spark, folder), interval="span")
+    return leaders.daily_leaders(_series(spark, folder), interval="span")
 
 
 def restrict_then_top_ten(spark: SparkSession, folder: str, list_name: str = WATCH_LIST) -> DataFrame:

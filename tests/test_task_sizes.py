@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from seriesrank.operators import ranking
+from seriesrank.plans import case_reports
 from seriesrank.sources import csv_reports, tables
-from tests.test_streaming import LINE_SCHEMA, line
+from tests.test_streaming import LINE_SCHEMA, deliver, line
 
 
 @pytest.fixture()
@@ -34,3 +36,10 @@ def test_scores_are_rounded_before_they_are_sorted(spark):
     plan = ranking.top_k_per_day(scored)._jdf.queryExecution().executedPlan().toString()
     sorts = [step for step in plan.splitlines() if "Sort [" in step]
     assert sorts and not any("round(" in step for step in sorts)
+
+
+@pytest.mark.parametrize("name", ["daily_top_ten_span"])
+def test_daily_rankings_do_not_leave_the_share_of_a_task_to_the_shuffle(spark, scratch, name):
+    deliver(spark, [line("a.csv", 2, "01/03/2020", "5", "Alba")], LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
+    plan = getattr(case_reports, name)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
