@@ -336,7 +336,7 @@ def lookup_day(spark: SparkSession, folder: str, day: str = LOOKUP_DAY) -> DataF
 
 
 def daily_top_k(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
-    ranked = leaders.daily_top_k(clean(spark, folder), k, bounds=_common_interval(spark, folder))
+    ranked = leaders.daily_top_k(_series(spark, folder), k, bounds=_common_interval(spark, folder))
     return ranked.select("day", "rank", "country", F.col("perc_increase").alias("score"))
 
 
