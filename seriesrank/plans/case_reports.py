@@ -341,7 +341,7 @@ def daily_top_k(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataF
 
 
 def daily_top_ten(spark: SparkSession, folder: str) -> DataFrame:
-    return leaders.daily_leaders(clean(spark, folder), bounds=_common_interval(spark, folder))
+    return leaders.daily_leaders(_series(spark, folder), bounds=_common_interval(spark, folder))
 
 
 def ranked_list(spark: SparkSession, folder: str) -> DataFrame:
