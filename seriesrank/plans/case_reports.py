@@ -349,7 +349,7 @@ def ranked_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_top_ten_relative(spark: SparkSession, folder: str) -> DataFrame:
-    return leaders.daily_leaders(clean(spark, folder), change="relative", bounds=_common_interval(spark, folder))
+    return leaders.daily_leaders(_series(spark, folder), change="relative", bounds=_common_interval(spark, folder))
 
 
 def daily_top_ten_spread(spark: SparkSession, folder: str) -> DataFrame:
