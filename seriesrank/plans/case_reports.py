@@ -353,7 +353,7 @@ def daily_top_ten_relative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_top_ten_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return leaders.daily_leaders(clean(spark, folder), fill="spread", bounds=_common_interval(spark, folder))
+    return leaders.daily_leaders(_series(spark, folder), fill="spread", bounds=_common_interval(spark, folder))
 
 
 def daily_top_ten_zero(spark: SparkSession, folder: str) -> DataFrame:
