@@ -358,7 +358,7 @@ def daily_top_ten_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_top_ten_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Daily top ten when missing days count as zero instead of a share of the next report."""
-    return leaders.daily_leaders(clean(spark, folder), fill="zero", bounds=_common_interval(spark, folder))
+    return leaders.daily_leaders(_series(spark, folder), fill="zero", bounds=_common_interval(spark, folder))
 
 
 def daily_top_ten_span(spark: SparkSession, folder: str) -> DataFrame:
