@@ -66,11 +66,11 @@ def _series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.series_statistics(clean(spark, folder))
+    return trend.series_statistics(_series(spark, folder))
 
 
 def _filled(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.fill_missing_days(clean(spark, folder))
+    return gaps.fill_missing_days(_series(spark, folder))
 
 
 def _averaged(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +274,7 @@ def impute_gap_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.union_missing_rows(clean(spark, folder))
+    return gaps.union_missing_rows(_series(spark, folder))
 
 
 def fill_missing_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +282,7 @@ def fill_missing_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_missing_days_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.fill_missing_days(clean(spark, folder), "spread")
+    return gaps.fill_missing_days(_series(spark, folder), "spread")
 
 
 def gap_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +322,7 @@ def series_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_country(spark: SparkSession, folder: str, country: str = HOT_TERRITORY) -> DataFrame:
     """One key's scored series. The key filter is pushed below the windows to the file scan."""
-    scored = prepare.select_series(_scored(spark, folder), country)
+    scored = prepare.select_series(trend.series_statistics(clean(spark, folder)), country)
     return scored.select("day", "cases", "imputed", "mov_average", "perc_increase")
 
 
@@ -377,7 +377,7 @@ def daily_rank_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_ten_days_per_key(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
-    ranked = leaders.daily_top_k(clean(spark, folder), k, bounds=_common_interval(spark, folder))
+    ranked = leaders.daily_top_k(_series(spark, folder), k, bounds=_common_interval(spark, folder))
     return ranking.top_days_per_key(ranked)
 
 

@@ -38,7 +38,7 @@ def test_scores_are_rounded_before_they_are_sorted(spark):
     assert sorts and not any("round(" in step for step in sorts)
 
 
-@pytest.mark.parametrize("name", ["daily_top_ten_span", "daily_top_k", "daily_top_ten", "daily_top_ten_relative", "daily_top_ten_spread", "daily_top_ten_zero", "preview_rows", "ranked_list"])
+@pytest.mark.parametrize("name", ["daily_top_ten_span", "daily_top_k", "daily_top_ten", "daily_top_ten_relative", "daily_top_ten_spread", "daily_top_ten_zero", "preview_rows", "ranked_list", "top_ten_days_per_key"])
 def test_daily_rankings_do_not_leave_the_share_of_a_task_to_the_shuffle(spark, scratch, name):
     deliver(spark, [line("a.csv", 2, "01/03/2020", "5", "Alba")], LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
     plan = getattr(case_reports, name)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
