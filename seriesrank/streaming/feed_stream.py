@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from seriesrank.plans.leaders import daily_leaders
+from seriesrank.sources.tables import task_count
 from seriesrank.streaming.updates import BATCH, latest_rows, updates_writer, write_batch
 
 FEED_SCHEMA = StructType(
@@ -124,7 +125,9 @@ def start_daily_rankings(
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, f"{base}/reports", batch_id)
-        reports = current_daily_reports(spark, f"{base}/reports")
+        # Each task ranks the series of about as many updates, however long the feed has run.
+        tasks = task_count(spark.read.parquet(f"{base}/reports"))
+        reports = current_daily_reports(spark, f"{base}/reports").repartition(tasks, "country")
         write_batch(daily_leaders(reports, k, fill=fill), f"{base}/rankings", batch_id)
 
     updates = daily_report_updates(spark, source_folder, max_files_per_trigger)

@@ -10,7 +10,8 @@ import pytest
 from seriesrank.operators import ranking
 from seriesrank.plans import case_reports
 from seriesrank.sources import csv_reports, tables
-from tests.test_streaming import LINE_SCHEMA, deliver, line
+from seriesrank.streaming import feed_stream
+from tests.test_streaming import FEED_SCHEMA, LINE_SCHEMA, deliver, feed_rows, line
 
 
 @pytest.fixture()
@@ -31,6 +32,26 @@ def test_files_are_written_by_more_tasks_when_there_are_more_lines(spark, three_
         assert numbers == sorted(numbers)
 
 
+def test_series_are_ranked_by_more_tasks_when_there_are_more_lines(spark, scratch, three_rows_per_task):
+    rows = [line("a.csv", n, f"{n % 28 + 1:02}/03/2020", "5", f"K{n}") for n in range(60)]
+    deliver(spark, rows, LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
+    assert case_reports._series(spark, scratch).rdd.getNumPartitions() == 20
+
+
+def test_the_stream_ranks_with_more_tasks_when_there_are_more_updates(spark, scratch, monkeypatch, three_rows_per_task):
+    source, tasks = os.path.join(scratch, "in"), []
+    deliver(spark, feed_rows(1, dt.date(2020, 3, 2), [(f"K{n}", 1.0) for n in range(60)]), FEED_SCHEMA, source)
+    rank = feed_stream.daily_leaders
+
+    def counted(reports, *args, **options):
+        tasks.append(reports.rdd.getNumPartitions())
+        return rank(reports, *args, **options)
+
+    monkeypatch.setattr(feed_stream, "daily_leaders", counted)
+    feed_stream.start_daily_rankings(spark, source, f"{scratch}/tables", f"{scratch}/ck").awaitTermination()
+    assert tasks == [20]
+
+
 def test_scores_are_rounded_before_they_are_sorted(spark):
     scored = spark.createDataFrame([("Alba", dt.date(2020, 3, 1), 0.5)], "country string, day date, perc_increase double")
     plan = ranking.top_k_per_day(scored)._jdf.queryExecution().executedPlan().toString()
