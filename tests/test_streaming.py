@@ -106,3 +106,12 @@ def test_a_replayed_batch_replaces_its_rows(spark, scratch):
     for batch, value in ((0, 1), (1, 5), (1, 5)):
         updates.write_batch(spark.createDataFrame([("a", value), ("b", 2)][: 2 - batch], "k string, v int"), table, batch)
     assert sorted(tuple(r) for r in updates.latest_rows(spark, table, ["k"]).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_the_latest_rows_are_found_without_sorting_all_updates(spark, scratch):
+    table = os.path.join(scratch, "table")
+    updates.write_batch(spark.createDataFrame([("a", 1.0)], "k string, v double"), table, 0)
+    updates.write_batch(spark.createDataFrame([("a", None)], "k string, v double"), table, 1)
+    latest = updates.latest_rows(spark, table, ["k"])
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in latest.collect()] == [("a", None)]
