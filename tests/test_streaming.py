@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesrank.operators import prepare
 from seriesrank.plans import leaders
 from seriesrank.sources.csv_reports import RAW_FIELDS
-from seriesrank.streaming import feed_stream, reports_stream, updates
+from seriesrank.streaming import feed_stream, reports_stream, state, updates
 
 D = dt.date
 LINE_SCHEMA = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
@@ -115,3 +115,17 @@ def test_the_latest_rows_are_found_without_sorting_all_updates(spark, scratch):
     latest = updates.latest_rows(spark, table, ["k"])
     assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in latest.collect()] == [("a", None)]
+
+
+def test_state_settings_are_added_but_never_replaced(spark):
+    names = [state.PROVIDER_KEY, *state.ROCKSDB_SETTINGS]
+    before = {name: spark.conf.get(name, None) for name in names}
+    chosen, other = list(state.ROCKSDB_SETTINGS)
+    try:
+        spark.conf.unset(other)
+        spark.conf.set(chosen, "false")
+        state.prefer_rocksdb_state(spark)
+        assert (spark.conf.get(chosen), spark.conf.get(other)) == ("false", state.ROCKSDB_SETTINGS[other])
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
