@@ -33,7 +33,9 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.clean_reports(raw_lines(spark, folder))
+    """The clean reports; the number of tasks follows from the number of lines, so that no task's share grows."""
+    raw = raw_lines(spark, folder)
+    return prepare.clean_reports(raw, tasks=task_count(raw))
 
 
 def _report_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +167,8 @@ def first_n_countries(spark: SparkSession, folder: str, n: int = DEFAULT_KEYS) -
 
 def preprocess(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     """Clean reports of all keys, or of the ``n`` smallest keys that have valid lines."""
-    return prepare.clean_reports(prepare.lines_of_first_keys(raw_lines(spark, folder), n))
+    raw = raw_lines(spark, folder)
+    return prepare.clean_reports(prepare.lines_of_first_keys(raw, n), tasks=task_count(raw))
 
 
 def preprocess_first_ten(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,8 +203,9 @@ def restrict_countries(spark: SparkSession, folder: str, list_name: str = WATCH_
     Cleaning keeps keys unchanged, so the raw lines are restricted first and
     only the watched territories' lines reach the dedupe and the sums.
     """
-    lines = prepare.restrict_keys(raw_lines(spark, folder), watched_keys(spark, folder, list_name))
-    return prepare.clean_reports(lines)
+    raw = raw_lines(spark, folder)
+    lines = prepare.restrict_keys(raw, watched_keys(spark, folder, list_name))
+    return prepare.clean_reports(lines, tasks=task_count(raw))
 
 
 def unmatched_watchlist(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,8 +217,9 @@ def unmatched_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """
     watch = read_table(spark, folder, "watchlist")
     entries = watch.where(F.col("country").isNotNull()).select("list_name", "country").distinct()
-    named = prepare.restrict_keys(raw_lines(spark, folder), entries.select("country").distinct())
-    reporting = prepare.distinct_keys(prepare.clean_reports(named))
+    raw = raw_lines(spark, folder)
+    named = prepare.restrict_keys(raw, entries.select("country").distinct())
+    reporting = prepare.distinct_keys(prepare.clean_reports(named, tasks=task_count(raw)))
     return entries.join(reporting, on="country", how="left_anti").select("list_name", "country")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -64,3 +65,12 @@ def test_daily_rankings_do_not_leave_the_share_of_a_task_to_the_shuffle(spark, s
     deliver(spark, [line("a.csv", 2, "01/03/2020", "5", "Alba")], LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
     plan = getattr(case_reports, name)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("name", ["preview_rows"])
+def test_copies_of_lines_are_dropped_by_more_tasks_when_there_are_more_lines(spark, scratch, three_rows_per_task, name):
+    rows = [line("a.csv", n, f"{n % 28 + 1:02}/03/2020", "5", f"K{n}") for n in range(60)]
+    deliver(spark, rows, LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
+    plan = getattr(case_reports, name)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\((.*line_no.*), (\d+)\), (\w+)", plan)
+    assert {(tasks, why) for _, tasks, why in dealt} == {("20", "REPARTITION_BY_NUM")}
