@@ -67,7 +67,7 @@ def test_daily_rankings_do_not_leave_the_share_of_a_task_to_the_shuffle(spark, s
     assert "REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("name", ["preview_rows"])
+@pytest.mark.parametrize("name", ["preview_rows", "ranked_list"])
 def test_copies_of_lines_are_dropped_by_more_tasks_when_there_are_more_lines(spark, scratch, three_rows_per_task, name):
     rows = [line("a.csv", n, f"{n % 28 + 1:02}/03/2020", "5", f"K{n}") for n in range(60)]
     deliver(spark, rows, LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
