@@ -39,6 +39,7 @@ HASHES = 64
 BAND = 4
 STEP = 16
 BLOCK = 1000
+PAIRS = 1 << 16
 
 _FACTORS = tx.mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -88,12 +89,15 @@ def least_matches(bits: int) -> np.ndarray:
 
 
 def promising_pairs(hashes: np.ndarray, blocks: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that survive the comparison; with two ``blocks``, only pairs across them."""
+    """Pairs of rows that survive the comparison; with two ``blocks``, only pairs across them.
+
+    About ``PAIRS`` are compared at a time, so the memory does not depend on the number of rows.
+    """
     least, n = least_matches(bits), hashes.shape[0]
     crossed = blocks.min() != blocks.max()
-    found = []
-    for top in range(0, n, 256):
-        a, b = np.meshgrid(np.arange(top, min(top + 256, n)), np.arange(n), indexing="ij")
+    found, step = [], max(1, PAIRS // n)
+    for top in range(0, n, step):
+        a, b = np.meshgrid(np.arange(top, min(top + step, n)), np.arange(n), indexing="ij")
         keep = (blocks[a] < blocks[b]) if crossed else a < b
         a, b = a[keep], b[keep]
         matches = np.zeros(a.size, np.int64)

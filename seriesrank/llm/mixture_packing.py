@@ -24,10 +24,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesrank.llm.token_ids import encoded_slices, encoder
+from seriesrank.llm.token_ids import WorkerEncoder, encoded_slices
 from seriesrank.sources.scratch import fresh_folder
 
 END_ID = 1
@@ -41,10 +42,10 @@ _PIECES = (
 )
 
 
-def _encoder(path: str, end_id: int):
+def _encoder(shared: Broadcast[WorkerEncoder], end_id: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queued: dict[str | None, int] = defaultdict(int)
-        for batch, encoded, kind in encoded_slices(batches, path, end_id):
+        for batch, encoded, kind in encoded_slices(batches, shared.value.encoder, end_id):
             sizes = [len(ids) // kind.itemsize for ids in encoded]
             places = []
             for source, size in zip(batch.column("source").to_pylist(), sizes, strict=True):
@@ -97,7 +98,7 @@ def fill_sequences(
             credit += quantum
 
 
-def _packer(path: str, room: int):
+def _packer(room: int):
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
         column = {name: table.column(name).to_pylist() for name in table.column_names if name != "ids"}
@@ -111,8 +112,10 @@ def _packer(path: str, room: int):
                 owed[source] = column["source_tokens"][i] * part / n_parts - column["place"][i]
             queues[source].append((i, column["n_tokens"][i]))
         rows, start, length, sequence, offset = np.array(list(fill_sequences(queues, shares, owed, room)), np.int64).T
-        kind = encoder(path).kind
-        ids = [np.frombuffer(x.as_buffer(), kind) for x in table.column("ids")]
+        ids = [
+            np.frombuffer(x.as_buffer(), f"<u{len(x.as_buffer()) // n}")
+            for x, n in zip(table.column("ids"), column["n_tokens"], strict=True)
+        ]
         cut = [ids[i][a : a + n].astype("<u4").tobytes() for i, a, n in zip(rows, start, length, strict=True)]
         taken = table.select(["doc_id", "source", "n_tokens"]).take(pa.array(rows))
         columns = [
@@ -146,10 +149,11 @@ def pack_documents(
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "token-queues")
+    shared = spark.sparkContext.broadcast(WorkerEncoder(tokenizer))
     (
         docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("text").cast("string"))
         .mapInArrow(
-            _encoder(tokenizer, end_id), "doc_id bigint, source string, n_tokens bigint, place bigint, ids binary"
+            _encoder(shared, end_id), "doc_id bigint, source string, n_tokens bigint, place bigint, ids binary"
         )
         .withColumn("slice", F.spark_partition_id())
         .write.option("compression", "zstd")
@@ -184,5 +188,5 @@ def pack_documents(
         placed.join(_written(sequences, "part-sequences"), "part")
         .withColumns({"total": F.lit(total), "n_parts": F.lit(n_parts)})
         .groupBy("part")
-        .applyInArrow(_packer(tokenizer, room), _PIECES)
+        .applyInArrow(_packer(room), _PIECES)
     )

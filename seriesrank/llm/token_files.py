@@ -17,10 +17,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesrank.llm.token_ids import encoded_slices
+from seriesrank.llm.token_ids import WorkerEncoder, encoded_slices
 
 END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
@@ -40,10 +41,10 @@ FILE_OPTIONS = {
 }
 
 
-def _encoder(path: str, end_id: int):
+def _encoder(shared: Broadcast[WorkerEncoder], end_id: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
-        for batch, encoded, kind in encoded_slices(batches, path, end_id):
+        for batch, encoded, kind in encoded_slices(batches, shared.value.encoder, end_id):
             ends = np.cumsum([len(ids) // kind.itemsize for ids in encoded])
             sizes = np.diff(ends, prepend=0)
             flat = np.frombuffer(b"".join(encoded), kind).astype(np.int32)
@@ -57,11 +58,12 @@ def _encoder(path: str, end_id: int):
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode all texts and write them to ``folder``, in document order over files and rows."""
+    shared = docs.sparkSession.sparkContext.broadcast(WorkerEncoder(tokenizer))
     (
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(_encoder(tokenizer, end_id), "doc_id bigint, first_token bigint, n_tokens bigint, ids array<int>")
+        .mapInArrow(_encoder(shared, end_id), "doc_id bigint, first_token bigint, n_tokens bigint, ids array<int>")
         .withColumn("part", F.spark_partition_id())
         .write.options(**FILE_OPTIONS)
         .parquet(folder)

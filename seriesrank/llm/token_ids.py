@@ -3,7 +3,7 @@
 A byte-level BPE first splits a text by a fixed pattern and then merges bytes
 within each part. No part runs from a visible character into a space, so a text
 may be cut before its spaces. Most of these pieces are common words, whose ids
-each worker process remembers, up to a fixed number. A part that begins with a
+each worker process remembers for a job, up to a fixed number. A part that begins with a
 space is the piece after that space, so both share one entry. Texts with runs
 of white space that the pattern joins are split by the pattern alone. Texts that
 hold an added token, such as an end marker, are left to the tokenizer itself.
@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -103,18 +103,26 @@ class Encoder:
         return self._split(head) + b"".join([known(piece) or learn(piece) for piece in rest])
 
 
-@cache
-def encoder(path: str) -> Encoder:
-    """One encoder for each file and worker process."""
-    return Encoder(path)
+class WorkerEncoder:
+    """A value to broadcast, from which every worker process makes one encoder for all its tasks.
+
+    Worker processes outlive jobs, but give up a broadcast value when they get a task of a job without
+    it. So the words that an encoder remembers take no memory from the jobs that follow.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._path = path
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self._path)
 
 
 def encoded_slices(
-    batches: Iterable[pa.RecordBatch], path: str, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.dtype]]:
     """Slices of batches with the ids of each ``text`` (null is empty), each closed by ``end_id``."""
-    encode = encoder(path).encode
-    kind = encoder(path).kind
+    encode, kind = encoder.encode, encoder.kind
     end = np.array([end_id], kind).tobytes()
     for batch in tx.text_slices(batches):
         yield batch, [encode(text or "") + end for text in batch.column("text").to_pylist()], kind

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
+from seriesrank.llm.token_ids import Encoder
 from tests.llm.conftest import PASSAGE, sentence
 
 SCHEMA = (
@@ -47,3 +51,12 @@ def test_every_stage_keeps_what_it_should(spark, scratch):
 def test_an_empty_table_passes_all_stages(spark, scratch):
     write_tables(spark, scratch, [])
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_the_words_of_a_packing_job_take_no_memory_from_later_jobs(spark, docs):
+    def encoders(batches):
+        for _ in batches:
+            yield pa.record_batch([pa.array([sum(type(x) is Encoder for x in gc.get_objects())])], ["n"])
+
+    corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {row.n for row in spark.range(16).repartition(16).mapInArrow(encoders, "n bigint").collect()} == {0}
