@@ -62,9 +62,9 @@ def _series(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reports with each territory's in one task, for jobs that fill, smooth or rank series.
 
     Those sort a series more than once, with its missing days, so the memory of a task is a multiple of
-    its reports. The number of tasks follows from the number of lines and keeps that share the same.
+    its reports. ``clean`` already deals them out by territory, among tasks whose share stays the same.
     """
-    return clean(spark, folder).repartition(task_count(raw_lines(spark, folder)), "country")
+    return clean(spark, folder)
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:

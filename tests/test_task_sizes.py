@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from seriesrank.operators import ranking
+from seriesrank.operators import prepare, ranking
 from seriesrank.plans import case_reports
 from seriesrank.sources import csv_reports, tables
 from seriesrank.streaming import feed_stream
@@ -74,3 +74,20 @@ def test_copies_of_lines_are_dropped_by_more_tasks_when_there_are_more_lines(spa
     plan = getattr(case_reports, name)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     dealt = re.findall(r"hashpartitioning\((.*line_no.*), (\d+)\), (\w+)", plan)
     assert {(tasks, why) for _, tasks, why in dealt} == {("20", "REPARTITION_BY_NUM")}
+
+
+@pytest.mark.parametrize("name", ["clean_reports", "ranked_list"])
+def test_days_are_summed_by_more_tasks_when_there_are_more_lines(spark, scratch, three_rows_per_task, name):
+    rows = [line("a.csv", n, f"{n % 28 + 1:02}/03/2020", "5", f"K{n}") for n in range(60)]
+    deliver(spark, rows, LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
+    plan = getattr(case_reports, name)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(country#\d+, 20\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(country#\d+, day#\d+, \d+\)", plan)
+
+
+def test_copies_and_parts_of_a_day_are_counted_once_by_many_tasks(spark):
+    rows = [line(f"f{n % 7}.csv", n, "01/03/2020", "1", "Alba") for n in range(100)]
+    rows += [line("g.csv", 1, "02/03/2020", None, "Alba"), line("g.csv", 2, "31/02/2020", "9", "Alba")]
+    lines = spark.createDataFrame([*rows, *rows[:40]], LINE_SCHEMA)
+    got = sorted(tuple(r) for r in prepare.clean_reports(lines, tasks=9).collect())
+    assert got == [("Alba", dt.date(2020, 3, 1), 100.0), ("Alba", dt.date(2020, 3, 2), None)]
