@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seriesrank.functions.dates import format_day, parse_day
 from seriesrank.functions.numbers import parse_number
 from seriesrank.operators import bulletins, coverage, gaps, outlook, prepare, ranking, repair, shifts, trend
-from seriesrank.operators.ordering import position_in_order
+from seriesrank.operators.ordering import position_in_series
 from seriesrank.plans import leaders
 from seriesrank.sources.preview import preview
 from seriesrank.sources.scratch import fresh_folder
@@ -178,8 +178,7 @@ def preprocess_first_ten(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reports numbered in series order: key, then day."""
-    ordered = position_in_order(clean(spark, folder), [F.col("country").asc(), F.col("day").asc()], name="seq")
-    return ordered.select("seq", "country", "day", "cases").orderBy("seq")
+    return position_in_series(clean(spark, folder), name="seq").select("seq", "country", "day", "cases")
 
 
 def format_days(spark: SparkSession, folder: str) -> DataFrame:

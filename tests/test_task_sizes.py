@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from seriesrank.operators import prepare, ranking
+from seriesrank.operators import ordering, prepare, ranking
 from seriesrank.plans import case_reports
 from seriesrank.sources import csv_reports, tables
 from seriesrank.streaming import feed_stream
@@ -91,3 +91,19 @@ def test_copies_and_parts_of_a_day_are_counted_once_by_many_tasks(spark):
     lines = spark.createDataFrame([*rows, *rows[:40]], LINE_SCHEMA)
     got = sorted(tuple(r) for r in prepare.clean_reports(lines, tasks=9).collect())
     assert got == [("Alba", dt.date(2020, 3, 1), 100.0), ("Alba", dt.date(2020, 3, 2), None)]
+
+
+def test_sorted_reports_are_computed_once_and_come_in_order(spark, scratch, three_rows_per_task):
+    names = ["Zeta", "Alba", "alba", "\u00c5land", "Alba_2", "Beta"]
+    days = [(name, n) for name in names for n in range(1, 2 + 2 * names.index(name))]
+    rows = [line("a.csv", n, f"{day:02}/03/2020", "5", name) for n, (name, day) in enumerate(reversed(days))]
+    deliver(spark, rows, LINE_SCHEMA, os.path.join(scratch, "case_reports.parquet"))
+    ordered = case_reports.sort_by_day(spark, scratch)
+    expected = sorted((name, dt.date(2020, 3, day)) for name, day in days)
+    assert [(r.seq, r.country, r.day) for r in ordered.collect()] == [(n, *row) for n, row in enumerate(expected, 1)]
+    assert "rangepartitioning" not in ordered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_reports_have_no_positions(spark):
+    none = spark.createDataFrame([], "country string, day date, cases double")
+    assert ordering.position_in_series(none).collect() == []
